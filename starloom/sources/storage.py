@@ -75,19 +75,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType(), False),
+        T.StructField("kind", T.StringType(), False),
         T.StructField("as_of", T.TimestampNTZType(), True),
         T.StructField("committed_at", T.TimestampType(), False),
         T.StructField("location", T.StringType(), False),
     ]
 )
 
+REPLACE, APPEND = "replace", "append"
 
-class VersionedTable:
-    """A table whose states are immutable version folders plus a commit log.
 
-    ``path/state-<n>-<id>`` holds state n and ``path/_commits`` is an append-only log
-    with one row per published state.  The current state is the highest
-    committed version; its ``as_of`` is the logical time it represents.
+class VersionedTable:
+    """A table whose contents are immutable folders named by a commit log.
+
+    Each commit writes its rows to a fresh folder ``path/part-<n>-<id>`` and
+    then appends one row to the log ``path/_commits``: ``replace`` makes
+    the folder the whole table, ``append`` adds it to the table.  The table
+    is the folders from the latest replace onwards, so a write that dies
+    before its commit is never seen, and a replaced state stays readable
+    for audit.  ``as_of`` records the logical time of the state.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -95,34 +101,43 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self._log = f"{self.path}/_commits"
 
-    def head(self):
-        """(version, as_of, location) of the current state, or None when empty."""
+    def commits(self) -> list:
+        """Commit rows from the latest replace onwards, oldest first."""
         if not path_exists(self.spark, self._log):
-            return None
-        row = (
-            self.spark.read.parquet(self._log)
-            .orderBy(F.col("version").desc())
-            .select("version", "as_of", "location")
-            .limit(1)
-            .collect()
-        )
-        return (row[0]["version"], row[0]["as_of"], row[0]["location"]) if row else None
+            return []
+        log = self.spark.read.parquet(self._log)
+        last = log.where(F.col("kind") == REPLACE).agg(F.max("version")).collect()[0][0]
+        live = log if last is None else log.where(F.col("version") >= last)
+        return live.orderBy("version").collect()
+
+    def head(self):
+        """(version, as_of) of the latest commit, or None when empty."""
+        rows = self.commits()
+        return None if not rows else (rows[-1]["version"], rows[-1]["as_of"])
 
     def read(self) -> DataFrame | None:
-        """The current state, or None before the first publish."""
-        h = self.head()
-        return None if h is None else self.spark.read.parquet(h[2])
+        """The current contents, or None before the first commit."""
+        rows = self.commits()
+        if not rows:
+            return None
+        return self.spark.read.parquet(*[r["location"] for r in rows])
 
-    def publish(self, df: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
-        """Write ``df`` as the next state and commit it; returns the stored rows."""
+    def _commit(self, df: DataFrame, kind: str, as_of) -> None:
         h = self.head()
         version = 1 if h is None else h[0] + 1
-        # Each attempt writes to a folder of its own, so a folder left by a
-        # failed attempt is never overwritten or read.
-        target = f"{self.path}/state-{version:06d}-{uuid.uuid4().hex[:8]}"
+        target = f"{self.path}/part-{version:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(target)
         commit = self.spark.createDataFrame(
-            [(version, as_of, _dt.datetime.now(_dt.timezone.utc), target)], _COMMIT_SCHEMA
+            [(version, kind, as_of, _dt.datetime.now(_dt.timezone.utc), target)], _COMMIT_SCHEMA
         )
         commit.coalesce(1).write.mode("append").parquet(self._log)
-        return self.spark.read.parquet(target)
+
+    def publish(self, df: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
+        """Replace the contents with ``df``; returns the stored rows."""
+        self._commit(df, REPLACE, as_of)
+        return self.read()
+
+    def append(self, df: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
+        """Add ``df`` to the contents; returns the stored rows."""
+        self._commit(df, APPEND, as_of)
+        return self.read()
