@@ -193,3 +193,62 @@ new AS (SELECT reseller_code, (SELECT n FROM n) + row_number() OVER (ORDER BY re
 SELECT CAST(k AS BIGINT) AS reseller_key, reseller_code, first_seen_at
 FROM (SELECT * FROM old UNION ALL SELECT * FROM new) JOIN seen USING (reseller_code)
 """
+
+# The history in closed form: a version opens where a code appears after an
+# absence or with changed values, and closes at the next opening or absence.
+_EVENTS = (
+    "WITH "
+    + _SNAPS
+    + """,
+t AS (SELECT snapshot_at, row_number() OVER (ORDER BY snapshot_at) AS i
+      FROM (SELECT DISTINCT snapshot_at FROM snaps)),
+n AS (SELECT max(i) AS n FROM t),
+s AS (SELECT snaps.*, t.i FROM snaps JOIN t USING (snapshot_at)),
+e AS (
+  SELECT s.*,
+    lag(i) OVER w AS prev_i, lead(i) OVER w AS next_i,
+    (lag(i) OVER w IS NULL OR lag(i) OVER w < i - 1
+     OR lag(reseller_name) OVER w IS DISTINCT FROM reseller_name
+     OR lag(business_type) OVER w IS DISTINCT FROM business_type
+     OR lag(territory_code) OVER w IS DISTINCT FROM territory_code
+     OR lag(annual_revenue) OVER w IS DISTINCT FROM annual_revenue
+     OR lag(number_employees) OVER w IS DISTINCT FROM number_employees
+     OR lag(email) OVER w IS DISTINCT FROM email) AS opens
+  FROM s WINDOW w AS (PARTITION BY reseller_code ORDER BY i)
+),
+g AS (
+  SELECT e.*, CASE WHEN (next_i IS NULL AND i < (SELECT n FROM n)) OR next_i > i + 1 THEN i + 1 END AS gap_after
+  FROM e
+)
+"""
+)
+
+RESELLER_SCD2_HISTORY_SQL = (
+    _EVENTS
+    + """,
+o AS (SELECT * FROM g WHERE opens),
+c AS (
+  SELECT o.reseller_code, o.i, min(CASE WHEN x.i > o.i AND x.opens THEN x.i ELSE x.gap_after END) AS k
+  FROM o JOIN g x ON x.reseller_code = o.reseller_code AND x.i >= o.i
+  WHERE (x.i > o.i AND x.opens) OR x.gap_after IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT CAST(row_number() OVER (ORDER BY o.snapshot_at, o.reseller_code) AS BIGINT) AS sid,
+  o.reseller_code, o.reseller_name, o.business_type, o.territory_code, o.annual_revenue, o.number_employees,
+  o.email, o.snapshot_at AS valid_from, t.snapshot_at AS valid_until
+FROM o LEFT JOIN c USING (reseller_code, i) LEFT JOIN t ON t.i = c.k
+"""
+)
+
+RESELLER_SCD1_CURRENT_SQL = (
+    _EVENTS
+    + """,
+last AS (SELECT * FROM g QUALIFY row_number() OVER (PARTITION BY reseller_code ORDER BY i DESC) = 1),
+ch AS (SELECT reseller_code, max(i) AS ci FROM g WHERE opens GROUP BY 1)
+SELECT last.reseller_code, last.reseller_name, last.business_type, last.territory_code, last.annual_revenue,
+  last.number_employees, last.email, tc.snapshot_at AS changed_at, td.snapshot_at AS deleted_at
+FROM last JOIN ch USING (reseller_code)
+JOIN t tc ON tc.i = ch.ci
+LEFT JOIN t td ON td.i = last.i + 1
+"""
+)
