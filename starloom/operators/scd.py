@@ -54,16 +54,8 @@ def detect_changes(
     return joined.select(*keys, change.alias("change_class"), "d", "s")
 
 
-def latest_time(df: DataFrame, cols: Sequence[str]):
-    """Largest value over the given time columns (one row to the driver)."""
-    if not cols:
-        return None
-    row = df.agg(*[F.max(c) for c in cols]).collect()[0]
-    values = [v for v in row if v is not None]
-    return max(values) if values else None
-
-
 def check_as_of(latest, as_of: _dt.datetime) -> None:
+    """Refuse a stage older than the stored state."""
     if latest is not None and as_of < latest:
         raise ValueError(f"as_of {as_of} is earlier than stored time {latest}")
 
@@ -162,8 +154,8 @@ def scd2(
             *[F.col(k) for k in keys], *[F.col(f"s.{t}").alias(t) for t in tracked]
         )
     if first_sid is None:
-        top = None if dim is None else dim.agg(F.max(sid)).collect()[0][0]
-        first_sid = 1 if top is None else int(top) + 1
+        # One above the stored maximum, as a scalar subquery of the same job.
+        first_sid = 1 if dim is None else dim.select(F.coalesce(F.max(sid), F.lit(0)) + 1).scalar()
     opened = number_rows(fresh, list(keys), sid, start=first_sid).select(
         sid, *cols, ts.alias(valid_from), null_ts.alias(valid_until)
     )

@@ -100,37 +100,44 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._log = f"{self.path}/_commits"
+        self._live: list | None = None
 
     def commits(self) -> list:
-        """Commit rows from the latest replace onwards, oldest first."""
-        if not path_exists(self.spark, self._log):
-            return []
-        log = self.spark.read.parquet(self._log)
-        last = log.where(F.col("kind") == REPLACE).agg(F.max("version")).collect()[0][0]
-        live = log if last is None else log.where(F.col("version") >= last)
-        return live.orderBy("version").collect()
+        """Commit rows from the latest replace onwards, oldest first.
+
+        The log is read once per object and then kept up to date by this
+        object's own commits (one writer per table).
+        """
+        if self._live is None:
+            if not path_exists(self.spark, self._log):
+                self._live = []
+            else:
+                rows = self.spark.read.parquet(self._log).orderBy("version").collect()
+                last = max((i for i, r in enumerate(rows) if r["kind"] == REPLACE), default=0)
+                self._live = [tuple(r) for r in rows[last:]]
+        return self._live
 
     def head(self):
         """(version, as_of) of the latest commit, or None when empty."""
         rows = self.commits()
-        return None if not rows else (rows[-1]["version"], rows[-1]["as_of"])
+        return None if not rows else (rows[-1][0], rows[-1][2])
 
     def read(self) -> DataFrame | None:
         """The current contents, or None before the first commit."""
         rows = self.commits()
         if not rows:
             return None
-        return self.spark.read.parquet(*[r["location"] for r in rows])
+        return self.spark.read.parquet(*[r[4] for r in rows])
 
     def _commit(self, df: DataFrame, kind: str, as_of) -> None:
         h = self.head()
         version = 1 if h is None else h[0] + 1
         target = f"{self.path}/part-{version:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(target)
-        commit = self.spark.createDataFrame(
-            [(version, kind, as_of, _dt.datetime.now(_dt.timezone.utc), target)], _COMMIT_SCHEMA
-        )
-        commit.coalesce(1).write.mode("append").parquet(self._log)
+        row = (version, kind, as_of, _dt.datetime.now(_dt.timezone.utc), target)
+        self.spark.createDataFrame([row], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
+        live = self.commits()
+        self._live = [row] if kind == REPLACE else live + [row]
 
     def publish(self, df: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
         """Replace the contents with ``df``; returns the stored rows."""
