@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import number_rows
@@ -229,3 +229,60 @@ def extend_dimension(
     start = 1 if top is None else int(top) + 1
     fresh = batch.select(*natural).distinct().join(stored.select(*natural), list(natural), "left_anti")
     return number_rows(fresh, list(natural), key, start=start).select(key, *natural)
+
+
+def scd2_from_snapshots(
+    snapshots: DataFrame,
+    time_col: str,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    times: Sequence[_dt.datetime],
+    sid: str = "sid",
+    valid_from: str = "valid_from",
+    valid_until: str = "valid_until",
+) -> DataFrame:
+    """The type 2 history of a series of complete snapshots in one pass.
+
+    Equal to applying :func:`scd2` to each snapshot in order, without the
+    replay: a version opens where a key appears after an absence or with
+    changed values, and closes at the key's next opening or first absence.
+    Rows are shuffled once by key; the windows then see at most one row per
+    key and snapshot, so no key can hold up a task.  ``times`` lists the
+    snapshot times in order (one entry per snapshot).
+    """
+    spark = snapshots.sparkSession
+    n = len(times)
+    order = spark.createDataFrame([(t, i + 1) for i, t in enumerate(times)], f"{time_col} timestamp_ntz, _i int")
+    rows = snapshots.select(time_col, *keys, *tracked).distinct().join(F.broadcast(order), time_col)
+    w = Window.partitionBy(*keys).orderBy("_i")
+    prev_i = F.lag("_i").over(w)
+    changed = F.lit(False)
+    for c in tracked:
+        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
+    events = rows.withColumn(
+        "_opens", prev_i.isNull() | (prev_i < F.col("_i") - 1) | changed
+    ).withColumn("_next_i", F.lead("_i").over(w))
+    events = events.withColumn(
+        "_gap",
+        F.when(
+            (F.col("_next_i").isNull() & (F.col("_i") < n)) | (F.col("_next_i") > F.col("_i") + 1),
+            F.col("_i") + 1,
+        ),
+    )
+    later = w.rowsBetween(1, Window.unboundedFollowing)
+    from_here = w.rowsBetween(0, Window.unboundedFollowing)
+    closes = F.least(
+        F.min(F.when(F.col("_opens"), F.col("_i"))).over(later), F.min("_gap").over(from_here)
+    )
+    time_of = F.array(*[F.lit(t).cast("timestamp_ntz") for t in times])
+    versions = (
+        events.withColumn("_close", closes)
+        .where(F.col("_opens"))
+        .select(
+            *keys,
+            *tracked,
+            F.col(time_col).cast("timestamp_ntz").alias(valid_from),
+            F.when(F.col("_close").isNotNull(), F.element_at(time_of, F.col("_close"))).alias(valid_until),
+        )
+    )
+    return number_rows(versions, [valid_from, *keys], sid).select(sid, *keys, *tracked, valid_from, valid_until)

@@ -85,6 +85,13 @@ def reseller_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
     ).select("sid", *KEYS, *TRACKED, "valid_from", "valid_until")
 
 
+def reseller_scd2_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """The same versioned history rebuilt from all snapshots in one pass,
+    as a backfill would, without replaying them one by one."""
+    snaps = snapshots(spark, folder)
+    return scd.scd2_from_snapshots(snaps, "snapshot_at", KEYS, TRACKED, snapshot_times(snaps))
+
+
 def reseller_scd1_current(spark: SparkSession, folder: str) -> DataFrame:
     """Current reseller values with change and soft-delete times."""
     return _apply_all(

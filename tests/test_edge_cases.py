@@ -219,3 +219,17 @@ def test_dimension_extension_never_renumbers(spark):
     batch = spark.createDataFrame([("a",), ("d",), ("e",)], "code string")
     fresh = scd.extend_dimension(stored, batch, ["code"], "k")
     assert sorted((r.k, r.code) for r in fresh.collect()) == [(3, "a"), (4, "e")]
+
+
+def test_one_pass_history_equals_replay(spark):
+    rows = [(t, k, v) for t, stage_rows in STAGES for k, v in stage_rows]
+    snaps = spark.createDataFrame(rows, "snapshot_at timestamp_ntz, alternate_key int, region string")
+    rebuilt = scd.scd2_from_snapshots(snaps, "snapshot_at", ["alternate_key"], ["region"], [t for t, _ in STAGES])
+    got = sorted((r.sid, r.alternate_key, r.region, r.valid_from, r.valid_until) for r in rebuilt.collect())
+    assert got == [
+        (1, 1, "a", T1, T2),
+        (2, 2, "b", T1, T2),
+        (3, 1, None, T2, None),
+        (4, 3, "c", T2, None),
+        (5, 2, "z", T4, None),
+    ]
