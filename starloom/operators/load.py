@@ -37,6 +37,29 @@ def resolve_lookups(
     return out
 
 
+def materialize_flat(
+    fact: DataFrame,
+    chain: Sequence[tuple[DataFrame, str, str]],
+    attrs: Sequence[str],
+    sums: Sequence[str],
+    path: str,
+) -> DataFrame:
+    """Inner-join a fact up its dimension chain, sum ``sums`` by the
+    descriptive ``attrs`` and store the result; unclassified facts drop out.
+
+    ``chain`` lists (dimension, foreign key, primary key) from the fact
+    upwards.  The fact is first summed per first-level key (and any fact
+    attributes), so a hot member meets the chain as one row.
+    """
+    fact_attrs = [a for a in attrs if a in fact.columns]
+    out = fact.groupBy(chain[0][1], *fact_attrs).agg(*[F.sum(c).alias(c) for c in sums])
+    for dim, fk, pk in chain:
+        out = out.join(dim.withColumnRenamed(pk, fk), fk, "inner")
+    summed = out.groupBy(*attrs).agg(*[F.sum(c).alias(c) for c in sums])
+    summed.write.mode("errorifexists").parquet(path)
+    return fact.sparkSession.read.parquet(path)
+
+
 def load_full(df: DataFrame, target: VersionedTable) -> DataFrame:
     """Replace the target's rows with ``df``; a rerun commits an identical table."""
     return target.publish(df)

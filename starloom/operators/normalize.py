@@ -68,6 +68,13 @@ def build_fact(
     return fact.select(*cols, *measures)
 
 
+def default_foreign_keys(df: DataFrame, keys: Sequence[str], unknown: int = -1) -> DataFrame:
+    """Turn NULL foreign keys into the unknown member, so that an inner join
+    to dimensions holding member -1 loses no NULL-keyed row.  Dangling
+    non-NULL keys are left as they are."""
+    return df.withColumns({k: F.coalesce(F.col(k), F.lit(unknown).cast(df.schema[k].dataType)) for k in keys})
+
+
 def check_references(
     fact: DataFrame, dims: Mapping[str, DataFrame], specs: Sequence[DimensionSpec]
 ) -> DataFrame:

@@ -109,6 +109,36 @@ def scd1(
     return c.select(*out)
 
 
+def scd1_upsert(dim: DataFrame, stage: DataFrame, keys: Sequence[str], tracked: Sequence[str],
+                as_of: _dt.datetime) -> DataFrame:
+    """Type 1 phase one: the rows an upsert writes (new, changed and revived
+    keys) with their new change time; to be merged over the dimension."""
+    nxt = scd1(dim, stage, keys, tracked, as_of)
+    return nxt.where(F.col("changed_at") == F.lit(as_of).cast("timestamp_ntz"))
+
+
+def scd1_soft_delete(dim: DataFrame, stage: DataFrame, keys: Sequence[str], tracked: Sequence[str],
+                     as_of: _dt.datetime) -> DataFrame:
+    """Type 1 phase two: the rows whose key is missing from the stage, with
+    their (first) delete time."""
+    nxt = scd1(dim, stage, keys, tracked, as_of)
+    return nxt.where(F.col("deleted_at").isNotNull())
+
+
+def scd2_phases(dim: DataFrame, stage: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> dict:
+    """The three type 2 phases as key sets of one change detection against
+    the open versions: ``open_new`` (keys without an open version),
+    ``version_changes`` (changed keys: close and reopen) and
+    ``expire_missing`` (keys missing from the stage: close)."""
+    open_rows = dim.where(F.col("valid_until").isNull())
+    c = detect_changes(open_rows, stage, keys, tracked)
+    return {
+        "open_new": c.where(F.col("change_class") == NEW).select(*keys),
+        "version_changes": c.where(F.col("change_class") == CHANGED).select(*keys),
+        "expire_missing": c.where(F.col("change_class") == MISSING).select(*keys),
+    }
+
+
 def scd2(
     dim: DataFrame | None,
     stage: DataFrame,

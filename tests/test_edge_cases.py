@@ -233,3 +233,31 @@ def test_one_pass_history_equals_replay(spark):
         (4, 3, "c", T2, None),
         (5, 2, "z", T4, None),
     ]
+
+
+def test_scd_phases(spark):
+    t1 = scd.scd2(None, stage(spark, STAGES[0][1]), ["alternate_key"], ["region"], T1).checkpoint()
+    phases = scd.scd2_phases(t1, stage(spark, STAGES[1][1]), ["alternate_key"], ["region"])
+    assert {k: sorted(r[0] for r in v.collect()) for k, v in phases.items()} == {
+        "open_new": [3], "version_changes": [1], "expire_missing": [2]
+    }
+    d1 = scd.scd1(None, stage(spark, STAGES[0][1]), ["alternate_key"], ["region"], T1).checkpoint()
+    ups = scd.scd1_upsert(d1, stage(spark, STAGES[1][1]), ["alternate_key"], ["region"], T2)
+    dels = scd.scd1_soft_delete(d1, stage(spark, STAGES[1][1]), ["alternate_key"], ["region"], T2)
+    assert sorted(r.alternate_key for r in ups.collect()) == [1, 3]
+    assert [r.alternate_key for r in dels.collect()] == [2]
+
+
+def test_default_foreign_keys(spark):
+    df = spark.createDataFrame([(1,), (None,)], "k int")
+    assert [r.k for r in normalize.default_foreign_keys(df, ["k"]).collect()] == [1, -1]
+
+
+def test_materialize_flat_drops_unclassified(spark, tmp_path):
+    from starloom.operators import load
+
+    fact = spark.createDataFrame([(1, 5), (1, 7), (2, 1), (9, 4)], "p int, amount int")
+    prod = spark.createDataFrame([(1, 10), (2, 20)], "pid int, sid int")
+    sub = spark.createDataFrame([(10, "a"), (20, "b")], "id int, name string")
+    out = load.materialize_flat(fact, [(prod, "p", "pid"), (sub, "sid", "id")], ["name"], ["amount"], str(tmp_path / "t"))
+    assert sorted((r.name, r.amount) for r in out.collect()) == [("a", 12), ("b", 1)]
