@@ -35,8 +35,29 @@ def build_dimensions(
     """One keyed dimension per spec, each with its unknown member -1.
 
     NULL is a member of its own (keyed first), as observed in the data.
+    When the attributes share one type they are numbered together: the
+    columns are stacked into (dimension, value) pairs, reduced to distinct
+    pairs on the map side and numbered in one pass, and each dimension's
+    keys are shifted to start at 1 by its first key (one row per
+    dimension).
     """
+    types = {flat.schema[s.column].dataType for s in specs}
     dims = {}
+    if len(specs) > 1 and len(types) == 1:
+        pairs = flat.select(
+            F.explode(
+                F.array(*[F.struct(F.lit(i).alias("_d"), F.col(s.column).alias("_v")) for i, s in enumerate(specs)])
+            ).alias("_p")
+        ).select("_p._d", "_p._v").distinct()
+        numbered = number_rows(pairs, ["_d", "_v"], "_g")
+        firsts = numbered.groupBy("_d").agg(F.min("_g").alias("_first"))
+        keyed = numbered.join(F.broadcast(firsts), "_d").withColumn("_k", F.col("_g") - F.col("_first") + 1)
+        for i, spec in enumerate(specs):
+            dim = keyed.where(F.col("_d") == i).select(
+                F.col("_k").cast("bigint").alias(spec.key), F.col("_v").alias(spec.column)
+            )
+            dims[spec.column] = add_unknown_member(dim, spec.key, [spec.column], unknown_label)
+        return dims
     for spec in specs:
         dim = extract_dimension(flat, [spec.column], spec.key)
         dims[spec.column] = add_unknown_member(dim, spec.key, [spec.column], unknown_label)

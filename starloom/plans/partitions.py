@@ -39,14 +39,10 @@ def partition_maintenance(spark: SparkSession, folder: str) -> DataFrame:
     P.partition_write(order_lines(spark, folder), "order_date", ORDER_DATE_BOUNDS, SIDE, table)
     before = {r[0]: (r[1], r[2]) for r in _totals(spark.read.parquet(table)).collect()}
 
-    staged = P.partition_extract(spark, table, MOVED_PARTITION, stage)
-    if P.read_partition(spark, table, MOVED_PARTITION).limit(1).count():
-        raise RuntimeError("partition still holds rows after the move")
-    if P.partition_check(staged, "order_date", ORDER_DATE_BOUNDS, SIDE, MOVED_PARTITION):
-        raise ValueError("staged rows outside the partition")
+    # The restore refuses a non-empty partition and NULL or out-of-range
+    # staged rows, and verifies row counts before it empties the stage.
+    P.partition_extract(spark, table, MOVED_PARTITION, stage)
     P.partition_restore(spark, stage, table, "order_date", ORDER_DATE_BOUNDS, SIDE, MOVED_PARTITION)
-    if spark.read.parquet(stage).limit(1).count():
-        raise RuntimeError("staging table is not empty after the restore")
 
     after = _totals(spark.read.parquet(table))
     if {r[0]: (r[1], r[2]) for r in after.collect()} != before:
