@@ -78,8 +78,3 @@ def shift_date_years(d: Column | str, years: Column | int) -> Column:
     """Date flavour of :func:`shift_years`."""
     n = years if isinstance(years, Column) else F.lit(years)
     return F.add_months(_c(d), n * 12)
-
-
-def iso_text(ts: Column | str) -> Column:
-    """ISO 8601 text of a timestamp without fraction: yyyy-MM-ddTHH:mm:ss."""
-    return F.date_format(_c(ts), "yyyy-MM-dd'T'HH:mm:ss")

@@ -158,9 +158,3 @@ def resolve_key(
     return joined.withColumn(alias, value.cast("bigint")).drop(
         "_resolved", *[f"_nk_{i}" for i in range(len(on))]
     )
-
-
-def max_key(df: DataFrame, key: str) -> int:
-    """Largest stored key, 0 for an empty table (one aggregate row to the driver)."""
-    v = df.agg(F.max(key)).collect()[0][0]
-    return 0 if v is None else int(v)

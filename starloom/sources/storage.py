@@ -21,7 +21,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -56,13 +55,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/starloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> None:
-    w = df.write.mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet dataset."""
     try:

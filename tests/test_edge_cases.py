@@ -261,3 +261,31 @@ def test_materialize_flat_drops_unclassified(spark, tmp_path):
     sub = spark.createDataFrame([(10, "a"), (20, "b")], "id int, name string")
     out = load.materialize_flat(fact, [(prod, "p", "pid"), (sub, "sid", "id")], ["name"], ["amount"], str(tmp_path / "t"))
     assert sorted((r.name, r.amount) for r in out.collect()) == [("a", 12), ("b", 1)]
+
+
+def test_time_dimension_has_every_minute(spark):
+    from starloom.operators import calendars
+
+    rows = calendars.time_dimension(spark).orderBy("minute_of_day").collect()
+    assert len(rows) == 1440
+    assert (rows[0].time, rows[0].hour_minute) == ("00:00:00", "00:00")
+    assert (rows[-1].time, rows[-1].hour, rows[-1].minute) == ("23:59:00", "23", "59")
+
+
+def test_year_calendar_runs_january_to_december(spark):
+    from starloom.operators import calendars
+
+    days = calendars.year_calendar(spark, 2024).orderBy("date").collect()
+    assert len(days) == 366
+    assert days[0].date == dt.date(2024, 1, 1) and days[-1].date == dt.date(2024, 12, 31)
+    assert days[40].year_month == "2024-02"
+
+
+def test_approximate_distinct_counts_within_five_percent(spark, data_dir):
+    from starloom.operators import profiling
+
+    df = spark.read.parquet(f"{data_dir}/sf0.01/reseller_orders.parquet")
+    approx = {r.column_name: r.approx_distinct for r in profiling.profile_cardinality_approx(df).collect()}
+    exact = df.agg(*[F.count_distinct(c).alias(c) for c in df.columns]).collect()[0].asDict()
+    for c, n in exact.items():
+        assert abs(approx[c] - n) <= 0.05 * n
