@@ -52,6 +52,98 @@ def measure_summary(
     )
 
 
+def measure_partials(
+    fact: DataFrame,
+    by: Sequence[str],
+    sales: str = "sales_amount",
+    cost: str = "total_product_cost",
+    quantity: str = "order_quantity",
+    discount: str = "discount_amount",
+    price: str = "unit_price",
+) -> DataFrame:
+    """Mergeable partial totals of :func:`measure_summary` per ``by`` group.
+
+    Summing partials at a fine grain (say per product) and finishing them
+    at a coarser one (say per subcategory) gives the same summary as
+    summarising the rows directly, but the rows meet the join that maps
+    fine to coarse keys as one row per fine key: a hot product costs one
+    row, not millions.
+    """
+    return fact.groupBy(*by).agg(
+        F.sum(sales).alias("_sales"),
+        F.sum(cost).alias("_cost"),
+        F.sum(quantity).cast("bigint").alias("_quantity"),
+        F.sum(discount).alias("_discount"),
+        F.sum(F.col(price).cast("double")).alias("_price_sum"),
+        F.count(price).alias("_price_n"),
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(F.col(sales).cast("double")).alias("_sales_sum"),
+        F.count(sales).alias("_sales_n"),
+    )
+
+
+def summary_from_partials(partials: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Finish :func:`measure_partials` into the :func:`measure_summary` columns."""
+
+    def total(c: str) -> Column:
+        t = partials.schema[c].dataType
+        return F.sum(c).cast(t) if hasattr(t, "scale") else F.sum(c)
+
+    return (
+        partials.groupBy(*by)
+        .agg(
+            total("_sales").alias("sales"),
+            total("_cost").alias("cost"),
+            F.sum("_quantity").cast("bigint").alias("quantity"),
+            total("_discount").alias("discount"),
+            (F.sum("_price_sum") / F.sum("_price_n")).alias("mean_price"),
+            F.sum("_lines").cast("bigint").alias("line_count"),
+            (F.sum("_sales_sum") / F.sum("_sales_n")).alias("mean_sales"),
+        )
+        .withColumn("margin", F.col("sales") - F.col("cost"))
+        .withColumn("margin_ratio", ratio(F.col("margin"), F.col("sales")))
+        .select(
+            *by, "sales", "cost", "quantity", "discount", "margin", "margin_ratio",
+            "mean_price", "line_count", "mean_sales",
+        )
+    )
+
+
+def product_partials(
+    lines: DataFrame,
+    by: Sequence[str],
+    price: str = "unit_price",
+    quantity: str = "order_quantity",
+    discount: str = "discount_amount",
+) -> DataFrame:
+    """Mergeable partial totals of :func:`rollup_product` per ``by`` group,
+    over the lines with a discount."""
+    kept = lines.where(F.col(discount).isNotNull())
+    return kept.groupBy(*by).agg(
+        F.sum(F.col(price) * F.col(quantity) - F.col(discount)).alias("_true"),
+        F.sum(F.col(price).cast("double")).alias("_sp"),
+        F.count(price).alias("_np"),
+        F.sum(F.col(quantity).cast("double")).alias("_sq"),
+        F.sum(F.col(discount).cast("double")).alias("_sd"),
+    )
+
+
+def rollup_product_from_partials(partials: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`rollup_product` finished from :func:`product_partials`."""
+    groups = partials.groupBy(*by).agg(
+        F.sum("_true").alias("_true"),
+        F.sum("_sp").alias("_sp"),
+        F.sum("_np").alias("_np"),
+        F.sum("_sq").alias("_sq"),
+        F.sum("_sd").alias("_sd"),
+    )
+    return groups.agg(
+        F.sum("_true").cast("double").alias("true_sales"),
+        F.sum(F.col("_sp") / F.col("_np") * F.col("_sq") - F.col("_sd")).alias("group_rebuild"),
+        (F.sum("_sp") / F.sum("_np") * F.sum("_sq") - F.sum("_sd")).alias("total_rebuild"),
+    )
+
+
 def rollup_additive(summary: DataFrame, a: str = "sales", b: str = "cost") -> DataFrame:
     """Difference of totals next to total of differences; they differ when a
     group's ``a`` or ``b`` is NULL."""

@@ -13,15 +13,18 @@ from starloom.plans.common import current_products, order_lines
 from starloom.sources.storage import run_folder
 
 
-def lines_with_subcategory(spark: SparkSession, folder: str) -> DataFrame:
-    """Order lines with the subcategory of their product's current version;
-    NULL when the code has no current version or no subcategory."""
+def with_subcategory(spark: SparkSession, folder: str, per_code: DataFrame) -> DataFrame:
+    """Rows keyed by product code with the subcategory of the code's current
+    version; NULL when the code has no current version or no subcategory."""
     products = current_products(spark, folder, "product_code", "subcategory_key")
-    return order_lines(spark, folder).join(products, "product_code", "left")
+    return per_code.join(products, "product_code", "left")
 
 
 def subcategory_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.measure_summary(lines_with_subcategory(spark, folder), ["subcategory_key"])
+    """Measure summary per subcategory, summed per product code first so the
+    product lookup sees one row per code."""
+    per_code = measures.measure_partials(order_lines(spark, folder), ["product_code"])
+    return measures.summary_from_partials(with_subcategory(spark, folder, per_code), ["subcategory_key"])
 
 
 def measure_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +36,8 @@ def rollup_additive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rollup_product(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.rollup_product(lines_with_subcategory(spark, folder), ["subcategory_key"])
+    per_code = measures.product_partials(order_lines(spark, folder), ["product_code"])
+    return measures.rollup_product_from_partials(with_subcategory(spark, folder, per_code), ["subcategory_key"])
 
 
 def rollup_ratio(spark: SparkSession, folder: str) -> DataFrame:
