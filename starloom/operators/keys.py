@@ -125,6 +125,20 @@ def add_unknown_member(
     return dim.unionByName(row)
 
 
+def hot_values(df: DataFrame, cols: Sequence[str], support: float = 0.01) -> dict[str, list]:
+    """Candidate values holding at least ``support`` of the rows, per column.
+
+    One pass with Spark's frequent-items sketch over all columns at once.
+    The lists are a superset of the truly frequent values (a false
+    candidate is harmless) and hold at most about 1 / ``support`` values
+    each, so they are safe to ship to every task.
+    """
+    if df.isStreaming or not cols:
+        return {c: [] for c in cols}
+    row = df.freqItems(list(cols), support).collect()[0]
+    return {c: [v for v in row[f"{c}_freqItems"] if v is not None] for c in cols}
+
+
 def resolve_key(
     fact: DataFrame,
     dim: DataFrame,
@@ -133,14 +147,22 @@ def resolve_key(
     alias: str | None = None,
     default: int | None = -1,
     null_safe: bool = False,
+    hot: Sequence | None = None,
+    salts: int = 64,
 ) -> DataFrame:
     """Left-join ``fact`` to ``dim`` on ``on`` (fact column -> dimension column)
     and add the dimension's ``key`` as ``alias``; a miss gets ``default``.
 
     The dimension's natural key must be unique, so the join never
     multiplies fact rows.  No broadcast is forced: adaptive execution turns
-    the join into a broadcast at run time when the dimension is small, and
-    splits a hot fact key when it is not.
+    the join into a broadcast at run time when the dimension is small.
+
+    ``hot`` lists values of a single-column key that hold a large share of
+    the fact (see :func:`hot_values`).  Fact rows with a hot value are
+    spread over ``salts`` sub-keys by a hash of the whole row, and only the
+    hot dimension members are repeated once per sub-key, so no join task
+    receives a hot value's rows alone.  The hash is deterministic, so a
+    retried task sends every row to the same place.
     """
     alias = alias or key
     d = dim.select(
@@ -150,11 +172,30 @@ def resolve_key(
         (F.col(fc).eqNullSafe(F.col(f"_nk_{i}")) if null_safe else F.col(fc) == F.col(f"_nk_{i}"))
         for i, fc in enumerate(on.keys())
     ]
+    salted = bool(hot) and len(on) == 1
+    if salted:
+        (fact_col,) = on.keys()
+        values = list(hot)
+        is_hot = F.coalesce(F.col(fact_col).isin(values), F.lit(False))
+        fact = fact.withColumn(
+            "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts))).otherwise(0)
+        )
+        d = d.withColumn(
+            "_dsalt",
+            F.explode(
+                F.when(
+                    F.coalesce(F.col("_nk_0").isin(values), F.lit(False)),
+                    F.sequence(F.lit(0), F.lit(salts - 1)),
+                ).otherwise(F.array(F.lit(0)))
+            ),
+        )
+        conds.append(F.col("_salt") == F.col("_dsalt"))
     cond = conds[0]
     for c in conds[1:]:
         cond = cond & c
     joined = fact.join(d, cond, "left")
     value = F.col("_resolved") if default is None else F.coalesce(F.col("_resolved"), F.lit(default))
+    extra = ["_salt", "_dsalt"] if salted else []
     return joined.withColumn(alias, value.cast("bigint")).drop(
-        "_resolved", *[f"_nk_{i}" for i in range(len(on))]
+        "_resolved", *[f"_nk_{i}" for i in range(len(on))], *extra
     )

@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.keys import resolve_key
+from starloom.operators.keys import hot_values, resolve_key
 from starloom.sources.storage import VersionedTable
 
 
@@ -23,6 +23,7 @@ def resolve_lookups(
     src: DataFrame,
     lookups: Mapping[str, tuple[DataFrame, str, str]],
     default: int | None = -1,
+    hot_support: float | None = 0.01,
 ) -> DataFrame:
     """Resolve natural keys to surrogates.
 
@@ -30,10 +31,16 @@ def resolve_lookups(
     by source and dimension, dimension key column).  A miss, or a NULL
     natural key, gets ``default`` (-1 for the unknown member, or None to
     leave it NULL).  Each dimension must hold a natural key once.
+
+    Natural keys holding at least ``hot_support`` of the rows are found in
+    one pass over the source and salted in their join (see
+    :func:`~starloom.operators.keys.resolve_key`); None skips that pass.
     """
+    naturals = [natural for _, natural, _ in lookups.values()]
+    hot = hot_values(src, naturals, hot_support) if hot_support else {}
     out = src
     for alias, (dim, natural, key) in lookups.items():
-        out = resolve_key(out, dim, {natural: natural}, key, alias=alias, default=default)
+        out = resolve_key(out, dim, {natural: natural}, key, alias=alias, default=default, hot=hot.get(natural))
     return out
 
 
