@@ -289,3 +289,15 @@ def test_approximate_distinct_counts_within_five_percent(spark, data_dir):
     exact = df.agg(*[F.count_distinct(c).alias(c) for c in df.columns]).collect()[0].asDict()
     for c, n in exact.items():
         assert abs(approx[c] - n) <= 0.05 * n
+
+
+def test_salted_lookup_equals_plain_lookup(spark):
+    rows = [("hot", i) for i in range(500)] + [("cold", 1), (None, 2), ("gone", 3)]
+    fact = spark.createDataFrame(rows, "code string, n int")
+    dim = spark.createDataFrame([("hot", 10), ("cold", 20)], "code string, k long")
+    hot = keys.hot_values(fact, ["code"], 0.3)["code"]
+    assert "hot" in hot
+    salted = keys.resolve_key(fact, dim, {"code": "code"}, "k", hot=hot, salts=8)
+    plain = keys.resolve_key(fact, dim, {"code": "code"}, "k")
+    assert sorted(salted.collect(), key=repr) == sorted(plain.collect(), key=repr)
+    assert salted.count() == len(rows)
