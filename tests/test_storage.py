@@ -1,0 +1,36 @@
+"""Publishing, appending and failed writes of versioned tables."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from starloom.operators import load
+from starloom.sources.storage import VersionedTable
+
+
+def test_full_load_rerun_gives_identical_table(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "k int, v string")
+    table = VersionedTable(spark, str(tmp_path / "fact"))
+    first = sorted(load.load_full(df, table).collect())
+    second = sorted(load.load_full(df, table).collect())
+    assert first == second == sorted(df.collect())
+
+
+def test_delta_load_appends_only_new_keys_once(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "fact"))
+    load.load_full(spark.createDataFrame([(1, "a")], "k int, v string"), table)
+    batch = spark.createDataFrame([(1, "x"), (2, "b"), (2, "b")], "k int, v string")
+    after = sorted(load.load_delta(batch, table, ["k"]).collect())
+    again = sorted(load.load_delta(batch, table, ["k"]).collect())
+    assert after == again == [(1, "a"), (2, "b"), (2, "b")]
+
+
+def test_failed_write_leaves_table_unchanged(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "fact"))
+    load.load_full(spark.createDataFrame([(1, "a")], "k int, v string"), table)
+    broken = spark.range(3).select(
+        (F.lit(1) / F.when(F.col("id") > 1, 0).otherwise(1)).cast("int").alias("k"), F.lit("z").alias("v")
+    )
+    with pytest.raises(Exception):
+        table.append(broken)
+    fresh = VersionedTable(spark, str(tmp_path / "fact"))
+    assert sorted(fresh.read().collect()) == [(1, "a")]
