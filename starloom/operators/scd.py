@@ -261,6 +261,38 @@ def extend_dimension(
     return number_rows(fresh, list(natural), key, start=start).select(key, *natural)
 
 
+def snapshot_events(
+    snapshots: DataFrame, time_col: str, keys: Sequence[str], tracked: Sequence[str], times: Sequence[_dt.datetime]
+) -> DataFrame:
+    """Each key's rows across a series of complete snapshots, numbered by
+    snapshot (``_i`` from 1), with ``_opens`` (the key appears after an
+    absence or with changed values) and ``_gap`` (the snapshot number right
+    after this row in which the key is absent, if any).
+
+    Rows are shuffled once by key; the windows then see at most one row per
+    key and snapshot, so no key can hold up a task.
+    """
+    spark = snapshots.sparkSession
+    n = len(times)
+    order = spark.createDataFrame([(t, i + 1) for i, t in enumerate(times)], f"{time_col} timestamp_ntz, _i int")
+    rows = snapshots.select(time_col, *keys, *tracked).distinct().join(F.broadcast(order), time_col)
+    w = Window.partitionBy(*keys).orderBy("_i")
+    prev_i = F.lag("_i").over(w)
+    changed = F.lit(False)
+    for c in tracked:
+        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
+    next_i = F.lead("_i").over(w)
+    return rows.select(
+        "*",
+        (prev_i.isNull() | (prev_i < F.col("_i") - 1) | changed).alias("_opens"),
+        F.when((next_i.isNull() & (F.col("_i") < n)) | (next_i > F.col("_i") + 1), F.col("_i") + 1).alias("_gap"),
+    )
+
+
+def _time_of(times: Sequence[_dt.datetime], i: Column) -> Column:
+    return F.when(i.isNotNull(), F.element_at(F.array(*[F.lit(t).cast("timestamp_ntz") for t in times]), i))
+
+
 def scd2_from_snapshots(
     snapshots: DataFrame,
     time_col: str,
@@ -276,35 +308,14 @@ def scd2_from_snapshots(
     Equal to applying :func:`scd2` to each snapshot in order, without the
     replay: a version opens where a key appears after an absence or with
     changed values, and closes at the key's next opening or first absence.
-    Rows are shuffled once by key; the windows then see at most one row per
-    key and snapshot, so no key can hold up a task.  ``times`` lists the
-    snapshot times in order (one entry per snapshot).
+    ``times`` lists the snapshot times in order (one entry per snapshot).
     """
-    spark = snapshots.sparkSession
-    n = len(times)
-    order = spark.createDataFrame([(t, i + 1) for i, t in enumerate(times)], f"{time_col} timestamp_ntz, _i int")
-    rows = snapshots.select(time_col, *keys, *tracked).distinct().join(F.broadcast(order), time_col)
+    events = snapshot_events(snapshots, time_col, keys, tracked, times)
     w = Window.partitionBy(*keys).orderBy("_i")
-    prev_i = F.lag("_i").over(w)
-    changed = F.lit(False)
-    for c in tracked:
-        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
-    events = rows.withColumn(
-        "_opens", prev_i.isNull() | (prev_i < F.col("_i") - 1) | changed
-    ).withColumn("_next_i", F.lead("_i").over(w))
-    events = events.withColumn(
-        "_gap",
-        F.when(
-            (F.col("_next_i").isNull() & (F.col("_i") < n)) | (F.col("_next_i") > F.col("_i") + 1),
-            F.col("_i") + 1,
-        ),
-    )
-    later = w.rowsBetween(1, Window.unboundedFollowing)
-    from_here = w.rowsBetween(0, Window.unboundedFollowing)
     closes = F.least(
-        F.min(F.when(F.col("_opens"), F.col("_i"))).over(later), F.min("_gap").over(from_here)
+        F.min(F.when(F.col("_opens"), F.col("_i"))).over(w.rowsBetween(1, Window.unboundedFollowing)),
+        F.min("_gap").over(w.rowsBetween(0, Window.unboundedFollowing)),
     )
-    time_of = F.array(*[F.lit(t).cast("timestamp_ntz") for t in times])
     versions = (
         events.withColumn("_close", closes)
         .where(F.col("_opens"))
@@ -312,7 +323,38 @@ def scd2_from_snapshots(
             *keys,
             *tracked,
             F.col(time_col).cast("timestamp_ntz").alias(valid_from),
-            F.when(F.col("_close").isNotNull(), F.element_at(time_of, F.col("_close"))).alias(valid_until),
+            _time_of(times, F.col("_close")).alias(valid_until),
         )
     )
     return number_rows(versions, [valid_from, *keys], sid).select(sid, *keys, *tracked, valid_from, valid_until)
+
+
+def scd1_from_snapshots(
+    snapshots: DataFrame,
+    time_col: str,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    times: Sequence[_dt.datetime],
+    changed: str = "changed_at",
+    deleted: str = "deleted_at",
+) -> DataFrame:
+    """The type 1 state after a series of complete snapshots, in one pass.
+
+    Equal to applying :func:`scd1` to each snapshot in order: values of the
+    latest snapshot holding the key, ``changed`` at its latest insert,
+    change or revival, and ``deleted`` at the first snapshot missing it
+    after its last appearance (NULL when it is in the last snapshot).
+    """
+    events = snapshot_events(snapshots, time_col, keys, tracked, times)
+    last = events.groupBy(*keys).agg(
+        F.max_by(F.struct(*tracked), F.col("_i")).alias("_v"),
+        F.max(F.when(F.col("_opens"), F.col("_i"))).alias("_changed"),
+        F.max("_i").alias("_last"),
+    )
+    n = len(times)
+    return last.select(
+        *keys,
+        *[F.col(f"_v.{c}").alias(c) for c in tracked],
+        _time_of(times, F.col("_changed")).alias(changed),
+        _time_of(times, F.when(F.col("_last") < n, F.col("_last") + 1)).alias(deleted),
+    )

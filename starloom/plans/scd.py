@@ -92,6 +92,12 @@ def reseller_scd2_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     return scd.scd2_from_snapshots(snaps, "snapshot_at", KEYS, TRACKED, snapshot_times(snaps))
 
 
+def reseller_scd1_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """The current reseller values derived from all snapshots in one pass."""
+    snaps = snapshots(spark, folder)
+    return scd.scd1_from_snapshots(snaps, "snapshot_at", KEYS, TRACKED, snapshot_times(snaps))
+
+
 def reseller_scd1_current(spark: SparkSession, folder: str) -> DataFrame:
     """Current reseller values with change and soft-delete times."""
     return _apply_all(
