@@ -125,17 +125,24 @@ def add_unknown_member(
     return dim.unionByName(row)
 
 
-def hot_values(df: DataFrame, cols: Sequence[str], support: float = 0.01) -> dict[str, list]:
+def hot_values(
+    df: DataFrame, cols: Sequence[str], support: float = 0.01, sample: float | None = 0.1
+) -> dict[str, list]:
     """Candidate values holding at least ``support`` of the rows, per column.
 
-    One pass with Spark's frequent-items sketch over all columns at once.
-    The lists are a superset of the truly frequent values (a false
-    candidate is harmless) and hold at most about 1 / ``support`` values
-    each, so they are safe to ship to every task.
+    One pass with Spark's frequent-items sketch over all columns at once,
+    reading only those columns and, with ``sample``, counting a seeded
+    fraction of the rows.  The lists hold at most about 1 / ``support``
+    values each, so they are safe to ship to every task.  They only steer
+    how a join spreads its work: a missed or a false candidate changes the
+    speed, never the result.
     """
     if df.isStreaming or not cols:
         return {c: [] for c in cols}
-    row = df.freqItems(list(cols), support).collect()[0]
+    src = df.select(*cols)
+    if sample:
+        src = src.sample(fraction=sample, seed=17)
+    row = src.freqItems(list(cols), support).collect()[0]
     return {c: [v for v in row[f"{c}_freqItems"] if v is not None] for c in cols}
 
 
