@@ -78,3 +78,22 @@ def shift_date_years(d: Column | str, years: Column | int) -> Column:
     """Date flavour of :func:`shift_years`."""
     n = years if isinstance(years, Column) else F.lit(years)
     return F.add_months(_c(d), n * 12)
+
+
+def ntz(value: _dt.datetime | None) -> Column:
+    """A timestamp_ntz literal that does not depend on any time zone.
+
+    A naive Python datetime passed to ``F.lit`` is read in the Python
+    process's zone and then shifted into the session's; going through its
+    text keeps the wall-clock value exactly.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def literal(value) -> Column:
+    """``F.lit`` that keeps naive datetimes as wall-clock timestamp_ntz."""
+    if isinstance(value, _dt.datetime) and value.tzinfo is None:
+        return ntz(value)
+    return F.lit(value)

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import literal
+
 
 RIGHT, LEFT = "RIGHT", "LEFT"
 PARTITION_COL = "partition_number"
@@ -32,7 +34,7 @@ def partition_number(value: Column, bounds: Sequence, side: str = RIGHT) -> Colu
         raise ValueError(f"side must be {RIGHT} or {LEFT}")
     n = F.lit(1)
     for b in bounds:
-        above = value >= F.lit(b) if side == RIGHT else value > F.lit(b)
+        above = value >= literal(b) if side == RIGHT else value > literal(b)
         n = n + F.when(above, 1).otherwise(0)
     return n.cast("int")
 
@@ -49,9 +51,9 @@ def in_partition(value: Column, bounds: Sequence, side: str, number: int) -> Col
     lower, upper = partition_range(bounds, number)
     cond = value.isNotNull()
     if lower is not None:
-        cond = cond & (value >= F.lit(lower) if side == RIGHT else value > F.lit(lower))
+        cond = cond & (value >= literal(lower) if side == RIGHT else value > literal(lower))
     if upper is not None:
-        cond = cond & (value < F.lit(upper) if side == RIGHT else value <= F.lit(upper))
+        cond = cond & (value < literal(upper) if side == RIGHT else value <= literal(upper))
     return cond
 
 

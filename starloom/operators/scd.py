@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import ntz
+
 from starloom.operators.keys import number_rows
 
 NEW, CHANGED, UNCHANGED, MISSING = "new", "changed", "unchanged", "missing"
@@ -67,7 +69,7 @@ def scd0(dim: DataFrame | None, stage: DataFrame, keys: Sequence[str], as_of: _d
     and a returning key is not inserted again.  Append them to the stored
     dimension."""
     fresh = stage.dropDuplicates(list(keys)) if dim is None else stage.join(dim.select(*keys), list(keys), "left_anti")
-    return fresh.withColumn(created, F.lit(as_of).cast("timestamp_ntz"))
+    return fresh.withColumn(created, ntz(as_of))
 
 
 def scd1(
@@ -88,7 +90,7 @@ def scd1(
     and gets ``deleted`` = as_of the first time it goes missing; later runs
     keep that first time unless ``restamp`` is set.
     """
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = ntz(as_of)
     cols = [*keys, *tracked]
     if dim is None:
         return stage.select(*cols).withColumn(changed, ts).withColumn(deleted, F.lit(None).cast("timestamp_ntz"))
@@ -114,7 +116,7 @@ def scd1_upsert(dim: DataFrame, stage: DataFrame, keys: Sequence[str], tracked:
     """Type 1 phase one: the rows an upsert writes (new, changed and revived
     keys) with their new change time; to be merged over the dimension."""
     nxt = scd1(dim, stage, keys, tracked, as_of)
-    return nxt.where(F.col("changed_at") == F.lit(as_of).cast("timestamp_ntz"))
+    return nxt.where(F.col("changed_at") == ntz(as_of))
 
 
 def scd1_soft_delete(dim: DataFrame, stage: DataFrame, keys: Sequence[str], tracked: Sequence[str],
@@ -160,7 +162,7 @@ def scd2(
     (``first_sid`` defaults to one above the largest stored surrogate), so
     each key has at most one open version and its intervals never overlap.
     """
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = ntz(as_of)
     null_ts = F.lit(None).cast("timestamp_ntz")
     cols = [*keys, *tracked]
     staged = stage.select(*cols)
@@ -290,7 +292,7 @@ def snapshot_events(
 
 
 def _time_of(times: Sequence[_dt.datetime], i: Column) -> Column:
-    return F.when(i.isNotNull(), F.element_at(F.array(*[F.lit(t).cast("timestamp_ntz") for t in times]), i))
+    return F.when(i.isNotNull(), F.element_at(F.array(*[ntz(t) for t in times]), i))
 
 
 def scd2_from_snapshots(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import dates as D
+from starloom.functions.dates import ntz
 from starloom.operators import calendars
 
 
@@ -78,8 +79,8 @@ def remap_validity_dates(
     def remap(c: str):
         expr = None
         for listed, offset in offsets.items():
-            target = F.lit(_dt.datetime(int(first) + offset, 1, 1)).cast("timestamp_ntz")
-            cond = F.col(c) == F.lit(listed).cast("timestamp_ntz")
+            target = ntz(_dt.datetime(int(first) + offset, 1, 1))
+            cond = F.col(c) == ntz(listed)
             expr = F.when(cond, target) if expr is None else expr.when(cond, target)
         return F.col(c) if expr is None else expr.otherwise(F.col(c))
 

@@ -14,6 +14,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import ntz
+
 from starloom.operators import scd
 from starloom.operators.keys import number_rows
 from starloom.sources.storage import VersionedTable, run_folder
@@ -39,7 +41,7 @@ def snapshot_times(snaps: DataFrame) -> list[_dt.datetime]:
 
 
 def stage_at(snaps: DataFrame, t: _dt.datetime) -> DataFrame:
-    return snaps.where(F.col("snapshot_at") == F.lit(t).cast("timestamp_ntz")).select(*KEYS, *TRACKED)
+    return snaps.where(F.col("snapshot_at") == ntz(t)).select(*KEYS, *TRACKED)
 
 
 class DimensionStore:
@@ -141,8 +143,8 @@ def dimension_incremental_extend(spark: SparkSession, folder: str) -> DataFrame:
     later; stored keys never change."""
     snaps = read_table(spark, folder, "reseller_snapshots").select("snapshot_at", "reseller_code")
     first = snaps.agg(F.min("snapshot_at")).collect()[0][0]
-    initial = snaps.where(F.col("snapshot_at") == F.lit(first).cast("timestamp_ntz"))
-    later = snaps.where(F.col("snapshot_at") > F.lit(first).cast("timestamp_ntz"))
+    initial = snaps.where(F.col("snapshot_at") == ntz(first))
+    later = snaps.where(F.col("snapshot_at") > ntz(first))
     store = VersionedTable(spark, run_folder(spark, "reseller_keys"))
     stored = store.publish(
         number_rows(initial.select("reseller_code").distinct(), ["reseller_code"], "reseller_key")
