@@ -58,6 +58,7 @@ def in_partition(value: Column, bounds: Sequence, side: str, number: int) -> Col
 
 
 def partition_assign(df: DataFrame, col: str, bounds: Sequence, side: str = RIGHT) -> DataFrame:
+    """Add the partition number column."""
     return df.withColumn(PARTITION_COL, partition_number(F.col(col), bounds, side))
 
 
@@ -121,6 +122,7 @@ def partition_report(df: DataFrame, col: str, bounds: Sequence, side: str = RIGH
 
 
 def partition_path(path: str, number: int) -> str:
+    """Folder of one partition of a partitioned table."""
     return f"{path.rstrip('/')}/{PARTITION_COL}={number}"
 
 

@@ -10,6 +10,7 @@ from starloom.sources.tables import read_table
 
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw order lines, in arrival order, re-sent copies included."""
     return read_table(spark, folder, "reseller_orders")
 
 

@@ -34,6 +34,7 @@ AMOUNT_SCALE = 1000
 
 
 def decode_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Finished-goods flag of each product as Yes / No / unknown, raw value kept."""
     products = read_table(spark, folder, "products").select("product_key", "finished_goods")
     return decode.decode_flag(products, "finished_goods", "No", "Yes", "unknown").select(
         "product_key", "finished_goods", "_finished_goods"
@@ -41,16 +42,20 @@ def decode_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Style label of each product from the literal style list; anything
+    else is 'other'."""
     products = read_table(spark, folder, "products").select("product_key", "style")
     return decode.decode_codes(products, "style", STYLE_LABELS, "other", "style_label")
 
 
 def decode_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with a listed status code and its label; other codes drop out."""
     lines = order_lines(spark, folder).select("order_number", "line_number", "status_code")
     return decode.decode_strict(lines, "status_code", ORDER_STATUS_LABELS, "status_label")
 
 
 def decode_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Product-line label of each product through the stored code lookup."""
     products = read_table(spark, folder, "products").select("product_key", "product_line")
     lookup = read_table(spark, folder, "code_lookups").where(F.col("code_set") == "product_line")
     return decode.decode_lookup(
@@ -59,15 +64,18 @@ def decode_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """Product colour with a copy in which NULL reads 'N/A'."""
     products = read_table(spark, folder, "products").select("product_key", "color")
     return decode.fill_missing(products, ["color"], "N/A", "_filled")
 
 
 def bin_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantity classes in use (upper-inclusive thresholds) with line counts."""
     return bins.bin_labels(order_lines(spark, folder), "order_quantity", QUANTITY_EDGES, QUANTITY_LABELS)
 
 
 def bin_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines labelled through the table of observed quantities."""
     lines = order_lines(spark, folder).select("order_number", "line_number", "order_quantity")
     return bins.bin_lookup(lines, "order_quantity", QUANTITY_EDGES, QUANTITY_LABELS).select(
         "order_number", "line_number", "order_quantity", "bin_label"
@@ -75,20 +83,24 @@ def bin_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bin_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines labelled by the integer thousands of their sales amount."""
     lines = order_lines(spark, folder).select("order_number", "line_number", "sales_amount")
     return bins.bin_scaled(lines, "sales_amount", AMOUNT_SCALE, QUANTITY_EDGES, QUANTITY_LABELS)
 
 
 def bin_dense(spark: SparkSession, folder: str) -> DataFrame:
+    """Label of every integer quantity from 0 to the largest ordered."""
     return bins.bin_dense(order_lines(spark, folder), "order_quantity", QUANTITY_EDGES, QUANTITY_LABELS)
 
 
 def bin_range_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines joined to the half-open quantity ranges."""
     lines = order_lines(spark, folder).select("order_number", "line_number", "order_quantity")
     return bins.bin_range_join(lines, "order_quantity", QUANTITY_RANGES)
 
 
 def bin_range_scaled(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines joined to the half-open ranges by integer thousands of sales."""
     lines = order_lines(spark, folder).select("order_number", "line_number", "sales_amount")
     return bins.bin_range_scaled(lines, "sales_amount", AMOUNT_SCALE, QUANTITY_RANGES).select(
         "order_number", "line_number", "amount_key", "bin_label"

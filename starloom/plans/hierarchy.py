@@ -45,6 +45,8 @@ def employee_hierarchy_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hierarchy_ancestors(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per reachable employee and member of its path from the root,
+    with the member's level."""
     return hierarchy.hierarchy_ancestors(employee_paths(spark, folder), "employee_key")
 
 

@@ -28,35 +28,49 @@ def subcategory_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def measure_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, cost, quantity, discount, margin, margin ratio, mean price,
+    line count and mean sales per product subcategory."""
     return subcategory_summary(spark, folder)
 
 
 def rollup_additive(spark: SparkSession, folder: str) -> DataFrame:
+    """Difference of subcategory totals next to the total of per-subcategory
+    differences of sales and cost."""
     return measures.rollup_additive(subcategory_summary(spark, folder))
 
 
 def rollup_product(spark: SparkSession, folder: str) -> DataFrame:
+    """True sales next to two rebuilds from averaged prices, per subcategory
+    and on grand totals."""
     per_code = measures.product_partials(order_lines(spark, folder), ["product_code"])
     return measures.rollup_product_from_partials(with_subcategory(spark, folder, per_code), ["subcategory_key"])
 
 
 def rollup_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of subcategory margin ratios next to the ratio of total margin
+    to total sales."""
     return measures.rollup_ratio(subcategory_summary(spark, folder))
 
 
 def rollup_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Line-weighted mean sales next to the mean of subcategory means."""
     return measures.rollup_average(subcategory_summary(spark, folder))
 
 
 def format_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Report texts per subcategory: grouped sales, padded line count and
+    margin percentage."""
     return measures.format_measures(subcategory_summary(spark, folder), ["subcategory_key"])
 
 
 def reconcile_measure(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored sales total next to the total of quantity x price - discount,
+    with the number of lines that disagree."""
     return measures.reconcile_measure(order_lines(spark, folder))
 
 
 def row_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Amount, margin and margin ratio of every order line."""
     lines = order_lines(spark, folder)
     return measures.row_measures(lines).select(
         "order_number", "line_number", "amount", "margin", "margin_ratio"
@@ -64,6 +78,7 @@ def row_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_grand_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line with the table-wide sales total and its share of it."""
     lines = order_lines(spark, folder).select("order_number", "line_number", "sales_amount")
     return measures.attach_grand_total(lines, "sales_amount")
 

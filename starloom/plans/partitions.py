@@ -20,6 +20,7 @@ MOVED_PARTITION = 3
 
 
 def partition_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, bounds, side and predicate of each yearly order-date partition."""
     return P.partition_report(order_lines(spark, folder), "order_date", ORDER_DATE_BOUNDS, SIDE)
 
 

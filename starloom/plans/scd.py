@@ -41,6 +41,7 @@ def snapshot_times(snaps: DataFrame) -> list[_dt.datetime]:
 
 
 def stage_at(snaps: DataFrame, t: _dt.datetime) -> DataFrame:
+    """The rows of one snapshot, without its time column."""
     return snaps.where(F.col("snapshot_at") == ntz(t)).select(*KEYS, *TRACKED)
 
 

@@ -32,6 +32,7 @@ JUNK_COLUMNS = ["territory_code", "currency_code", "status_code", "promo_flag"]
 
 
 def financials(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat financials export in its declared types."""
     return load_typed(read_table(spark, folder, "financials"), FINANCIALS_SCHEMA)
 
 
@@ -64,6 +65,7 @@ def fact_at_key_grain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def junk_dimension_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The junk dimension of the order-line codes, not stored."""
     return normalize.junk_dimension(order_lines(spark, folder), JUNK_COLUMNS, "junk_key")
 
 
@@ -75,6 +77,7 @@ def junk_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def junk_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with their four codes replaced by the junk key."""
     lines = order_lines(spark, folder).select("order_number", "line_number", *JUNK_COLUMNS, "sales_amount")
     junk = junk_dimension_table(spark, folder)
     return normalize.junk_fact(lines, junk, JUNK_COLUMNS, "junk_key").select(
@@ -83,10 +86,12 @@ def junk_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def composite_key_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed code combinations keyed by their pipe-joined values."""
     return normalize.composite_key_dimension(order_lines(spark, folder), JUNK_COLUMNS)
 
 
 def composite_key_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines carrying the pipe-joined key of their codes."""
     return normalize.composite_key_fact(
         order_lines(spark, folder),
         JUNK_COLUMNS,
@@ -95,6 +100,7 @@ def composite_key_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_chain(spark: SparkSession, folder: str) -> list[Level]:
+    """The subcategory and category levels above a product."""
     subcategories = read_table(spark, folder, "subcategories")
     categories = read_table(spark, folder, "categories")
     return [
@@ -138,6 +144,7 @@ def search_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def natural_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """Category, subcategory and product name levels of each product version."""
     products = read_table(spark, folder, "products").select("product_key", "product_name", "subcategory_key")
     return denormalize.natural_hierarchy(products, "product_key", product_chain(spark, folder), "product_name")
 
@@ -179,6 +186,7 @@ def snowflake_from_flat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snowflake_natural(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct parent and child name pairs per level of the product hierarchy."""
     pairs = normalize.snowflake_natural(
         classified_products(spark, folder), ["category_name", "subcategory_name", "product_code"]
     )
@@ -272,6 +280,7 @@ def budget_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Products joined to subcategories: inner, left and unknown-member counts."""
     products = read_table(spark, folder, "products")
     subs = read_table(spark, folder, "subcategories")
     return normalize.join_coverage(products, subs, "subcategory_key", "subcategory_key")

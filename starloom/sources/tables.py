@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a table inside a folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
