@@ -146,6 +146,18 @@ def hot_values(
     return {c: [v for v in row[f"{c}_freqItems"] if v is not None] for c in cols}
 
 
+def hot_key_hashes(
+    df: DataFrame, cols: Sequence[str], support: float = 0.01, sample: float | None = 0.1
+) -> list[int]:
+    """Hashes of the column combinations holding at least ``support`` of the
+    rows: the multi-column counterpart of :func:`hot_values`, for
+    :func:`resolve_key` on several columns."""
+    if df.isStreaming or not cols:
+        return []
+    hashed = df.select(F.xxhash64(*[F.col(c) for c in cols]).alias("_h"))
+    return hot_values(hashed, ["_h"], support, sample)["_h"]
+
+
 def resolve_key(
     fact: DataFrame,
     dim: DataFrame,
@@ -164,11 +176,13 @@ def resolve_key(
     multiplies fact rows.  No broadcast is forced: adaptive execution turns
     the join into a broadcast at run time when the dimension is small.
 
-    ``hot`` lists values of a single-column key that hold a large share of
-    the fact (see :func:`hot_values`).  Fact rows with a hot value are
-    spread over ``salts`` sub-keys by a hash of the whole row, and only the
-    hot dimension members are repeated once per sub-key, so no join task
-    receives a hot value's rows alone.  The hash is deterministic, so a
+    ``hot`` lists key values that hold a large share of the fact: values of
+    a single-column key (see :func:`hot_values`), or hashes of a
+    multi-column key whose columns have the same types on both sides (see
+    :func:`hot_key_hashes`).  Fact rows with a hot key are spread over
+    ``salts`` sub-keys by a hash of the whole row, and only the hot
+    dimension members are repeated once per sub-key, so no join task
+    receives a hot key's rows alone.  The hash is deterministic, so a
     retried task sends every row to the same place.
     """
     alias = alias or key
@@ -179,11 +193,16 @@ def resolve_key(
         (F.col(fc).eqNullSafe(F.col(f"_nk_{i}")) if null_safe else F.col(fc) == F.col(f"_nk_{i}"))
         for i, fc in enumerate(on.keys())
     ]
-    salted = bool(hot) and len(on) == 1
+    salted = bool(hot)
     if salted:
-        (fact_col,) = on.keys()
         values = list(hot)
-        is_hot = F.coalesce(F.col(fact_col).isin(values), F.lit(False))
+        if len(on) == 1:
+            fact_key = F.col(next(iter(on)))
+            dim_key = F.col("_nk_0")
+        else:
+            fact_key = F.xxhash64(*[F.col(c) for c in on])
+            dim_key = F.xxhash64(*[F.col(f"_nk_{i}") for i in range(len(on))])
+        is_hot = F.coalesce(fact_key.isin(values), F.lit(False))
         fact = fact.withColumn(
             "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts))).otherwise(0)
         )
@@ -191,7 +210,7 @@ def resolve_key(
             "_dsalt",
             F.explode(
                 F.when(
-                    F.coalesce(F.col("_nk_0").isin(values), F.lit(False)),
+                    F.coalesce(dim_key.isin(values), F.lit(False)),
                     F.sequence(F.lit(0), F.lit(salts - 1)),
                 ).otherwise(F.array(F.lit(0)))
             ),

@@ -153,15 +153,22 @@ def junk_dimension(df: DataFrame, cols: Sequence[str], key: str = "junk_key") ->
 
 
 def junk_fact(
-    df: DataFrame, junk: DataFrame, cols: Sequence[str], key: str = "junk_key", null_safe: bool = False
+    df: DataFrame,
+    junk: DataFrame,
+    cols: Sequence[str],
+    key: str = "junk_key",
+    null_safe: bool = False,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Replace the columns by the junk key.
 
     With plain equality a combination holding a NULL never matches and its
-    key is NULL, not -1; ``null_safe=True`` matches NULLs too.
+    key is NULL, not -1; ``null_safe=True`` matches NULLs too.  ``hot``
+    (from :func:`~starloom.operators.keys.hot_key_hashes`) salts the
+    combinations that carry a large share of the rows.
     """
     on = {c: c for c in cols}
-    return resolve_key(df, junk, on, key, default=None, null_safe=null_safe)
+    return resolve_key(df, junk, on, key, default=None, null_safe=null_safe, hot=hot)
 
 
 def composite_key(cols: Sequence[str], sep: str = "|") -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import denormalize, normalize
 from starloom.operators.denormalize import Level
-from starloom.operators.keys import number_rows
+from starloom.operators.keys import hot_key_hashes, number_rows
 from starloom.operators.normalize import DimensionSpec
 from starloom.plans.common import current_products, order_lines
 from starloom.sources.storage import run_folder
@@ -80,7 +80,8 @@ def junk_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines with their four codes replaced by the junk key."""
     lines = order_lines(spark, folder).select("order_number", "line_number", *JUNK_COLUMNS, "sales_amount")
     junk = junk_dimension_table(spark, folder)
-    return normalize.junk_fact(lines, junk, JUNK_COLUMNS, "junk_key").select(
+    hot = hot_key_hashes(lines, JUNK_COLUMNS)
+    return normalize.junk_fact(lines, junk, JUNK_COLUMNS, "junk_key", hot=hot).select(
         "order_number", "line_number", "junk_key", "sales_amount"
     )
 

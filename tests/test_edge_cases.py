@@ -301,3 +301,14 @@ def test_salted_lookup_equals_plain_lookup(spark):
     plain = keys.resolve_key(fact, dim, {"code": "code"}, "k")
     assert sorted(salted.collect(), key=repr) == sorted(plain.collect(), key=repr)
     assert salted.count() == len(rows)
+
+
+def test_salted_multi_column_lookup_equals_plain_lookup(spark):
+    rows = [("a", 1, i) for i in range(300)] + [("b", 2, 0), (None, 1, 0)]
+    fact = spark.createDataFrame(rows, "c string, f int, n int")
+    junk = normalize.junk_dimension(fact, ["c", "f"])
+    hot = keys.hot_key_hashes(fact, ["c", "f"], 0.3, None)
+    assert hot
+    salted = normalize.junk_fact(fact, junk, ["c", "f"], hot=hot)
+    plain = normalize.junk_fact(fact, junk, ["c", "f"])
+    assert sorted(salted.collect(), key=repr) == sorted(plain.collect(), key=repr)
