@@ -79,8 +79,9 @@ def profile_frequency(df: DataFrame, col: str) -> DataFrame:
     with strictly more rows (ties share a rank).
 
     The rank is computed from the histogram of counts (how many values have
-    each count), which is far smaller than the number of values, instead of
-    a window over all values in one task.
+    each count) instead of a window over all values in one task.  Distinct
+    counts that sum to n rows number at most about sqrt(2n), so the
+    histogram's running sum stays small however many values there are.
     """
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("row_count"))
     histogram = counts.groupBy("row_count").agg(F.count(F.lit(1)).alias("_values"))
