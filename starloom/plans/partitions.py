@@ -24,6 +24,13 @@ def partition_report(spark: SparkSession, folder: str) -> DataFrame:
     return P.partition_report(order_lines(spark, folder), "order_date", ORDER_DATE_BOUNDS, SIDE)
 
 
+def partition_report_left(spark: SparkSession, folder: str) -> DataFrame:
+    """The same report with side LEFT: each boundary closes the partition
+    below it, so a line placed exactly at midnight on 1 January belongs to
+    the earlier year."""
+    return P.partition_report(order_lines(spark, folder), "order_date", ORDER_DATE_BOUNDS, P.LEFT)
+
+
 def _totals(df: DataFrame) -> DataFrame:
     return df.groupBy(F.col(P.PARTITION_COL).cast("int").alias(P.PARTITION_COL)).agg(
         F.count(F.lit(1)).alias("row_count"), F.sum("sales_amount").cast("decimal(29,4)").alias("sales_amount")
@@ -77,3 +84,23 @@ SELECT CAST(1 + (order_date >= TIMESTAMP '2022-01-01')::INT + (order_date >= TIM
   CAST(count(*) AS BIGINT) AS row_count, CAST(sum(sales_amount) AS DECIMAL(29, 4)) AS sales_amount
 FROM reseller_orders GROUP BY 1
 """
+
+PARTITION_REPORT_LEFT_SQL = """
+WITH p AS (
+  SELECT CAST(1 + (order_date > TIMESTAMP '2022-01-01')::INT + (order_date > TIMESTAMP '2023-01-01')::INT
+              + (order_date > TIMESTAMP '2024-01-01')::INT AS INTEGER) AS partition_number
+  FROM reseller_orders
+),
+c AS (SELECT coalesce(partition_number, 1) AS partition_number, count(*) AS n FROM p GROUP BY 1),
+f(partition_number, lower_bound, upper_bound, predicate) AS (VALUES
+  (1, NULL::TIMESTAMP, TIMESTAMP '2022-01-01', 'order_date <= ''2022-01-01T00:00:00'''),
+  (2, TIMESTAMP '2022-01-01', TIMESTAMP '2023-01-01',
+   'order_date > ''2022-01-01T00:00:00'' AND order_date <= ''2023-01-01T00:00:00'''),
+  (3, TIMESTAMP '2023-01-01', TIMESTAMP '2024-01-01',
+   'order_date > ''2023-01-01T00:00:00'' AND order_date <= ''2024-01-01T00:00:00'''),
+  (4, TIMESTAMP '2024-01-01', NULL::TIMESTAMP, 'order_date > ''2024-01-01T00:00:00''')
+)
+SELECT CAST(f.partition_number AS INTEGER) AS partition_number, CAST(coalesce(c.n, 0) AS BIGINT) AS row_count,
+  f.lower_bound, f.upper_bound, 'LEFT' AS side, f.predicate
+FROM f LEFT JOIN c USING (partition_number)
+"""
