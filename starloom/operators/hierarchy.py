@@ -57,9 +57,7 @@ def hierarchy_paths(
     levels = [frontier]
     depth = 1
     children = nodes.where(F.col("_p").isNotNull())
-    while not frontier.isEmpty():
-        if depth >= max_depth:
-            raise ValueError(f"hierarchy deeper than {max_depth} levels")
+    while True:
         parents = frontier.select(
             F.col("_n").alias("_parent"), F.col("path").alias("_pp"), F.col("path_keys").alias("_pk")
         )
@@ -73,8 +71,12 @@ def hierarchy_paths(
             )
             .checkpoint(eager=True)
         )
-        levels.append(frontier)
+        if frontier.isEmpty():
+            break
         depth += 1
+        if depth > max_depth:
+            raise ValueError(f"hierarchy deeper than {max_depth} levels")
+        levels.append(frontier)
     out = levels[0]
     for level in levels[1:]:
         out = out.unionByName(level)

@@ -312,3 +312,11 @@ def test_salted_multi_column_lookup_equals_plain_lookup(spark):
     salted = normalize.junk_fact(fact, junk, ["c", "f"], hot=hot)
     plain = normalize.junk_fact(fact, junk, ["c", "f"])
     assert sorted(salted.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+def test_tree_walk_allows_exactly_max_depth(spark):
+    chain = spark.createDataFrame(
+        [(1, None, "r")] + [(i, i - 1, "x") for i in range(2, 4)], "id long, parent long, label string"
+    )
+    paths = hierarchy.hierarchy_paths(chain, "id", "parent", "label", max_depth=3)
+    assert max(r.depth for r in paths.collect()) == 3
