@@ -24,6 +24,7 @@ def resolve_lookups(
     lookups: Mapping[str, tuple[DataFrame, str, str]],
     default: int | None = -1,
     hot_support: float | None = 0.01,
+    hot: Mapping[str, list] | None = None,
 ) -> DataFrame:
     """Resolve natural keys to surrogates.
 
@@ -34,10 +35,13 @@ def resolve_lookups(
 
     Natural keys holding at least ``hot_support`` of the rows are found in
     one pass over the source and salted in their join (see
-    :func:`~starloom.operators.keys.resolve_key`); None skips that pass.
+    :func:`~starloom.operators.keys.resolve_key`); None skips that pass,
+    and ``hot`` supplies values found earlier, say over a whole table of
+    which ``src`` is one batch.
     """
     naturals = [natural for _, natural, _ in lookups.values()]
-    hot = hot_values(src, naturals, hot_support) if hot_support else {}
+    if hot is None:
+        hot = hot_values(src, naturals, hot_support) if hot_support else {}
     out = src
     for alias, (dim, natural, key) in lookups.items():
         out = resolve_key(out, dim, {natural: natural}, key, alias=alias, default=default, hot=hot.get(natural))

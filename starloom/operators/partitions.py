@@ -164,12 +164,15 @@ def partition_restore(
     the stage empty.  Refuses when the partition is not empty or when a
     staged row is NULL or out of range."""
     stage = spark.read.parquet(stage_path)
-    bad = partition_check(stage, col, bounds, side, number)
-    if bad:
-        raise ValueError(f"{bad} staged rows are NULL or outside partition {number}")
+    counts = stage.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(~in_partition(F.col(col), bounds, side, number), 1)).alias("bad"),
+    ).collect()[0]
+    if counts["bad"]:
+        raise ValueError(f"{counts['bad']} staged rows are NULL or outside partition {number}")
     if read_partition(spark, path, number).limit(1).count():
         raise ValueError(f"partition {number} is not empty")
-    expected = stage.count()
+    expected = counts["rows"]
     target = partition_path(path, number)
     stage.write.mode("overwrite").parquet(target)
     if spark.read.parquet(target).count() != expected:
