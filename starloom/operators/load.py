@@ -83,7 +83,7 @@ def pending_rows(batch: DataFrame, target: DataFrame | None, keys: Sequence[str]
     """
     if target is None:
         return batch
-    return batch.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    return batch.join(target.select(*keys), list(keys), "left_anti")
 
 
 def load_delta(batch: DataFrame, target: VersionedTable, keys: Sequence[str]) -> DataFrame:
