@@ -86,10 +86,25 @@ def pending_rows(batch: DataFrame, target: DataFrame | None, keys: Sequence[str]
     return batch.join(target.select(*keys), list(keys), "left_anti")
 
 
-def load_delta(batch: DataFrame, target: VersionedTable, keys: Sequence[str]) -> DataFrame:
+def load_delta(
+    batch: DataFrame, target: VersionedTable, keys: Sequence[str], prune: str | None = None
+) -> DataFrame:
     """Append the batch rows not yet loaded (by ``keys``); never updates or
-    removes.  Running the same batch again appends nothing."""
-    fresh = pending_rows(batch, target.read(), keys)
+    removes.  Running the same batch again appends nothing.
+
+    ``prune`` names a partition column of the target that is equal for all
+    rows sharing a key (a re-sent line keeps its order month): the stored
+    keys are then read only from the partitions the batch touches, so the
+    cost of a delta follows the batch, not the history.
+    """
+    stored = target.read()
+    if stored is not None and prune is not None:
+        values = [r[0] for r in batch.select(prune).distinct().collect()]
+        touched = F.col(prune).isin([v for v in values if v is not None])
+        if None in values:
+            touched = touched | F.col(prune).isNull()
+        stored = stored.where(touched)
+    fresh = pending_rows(batch, stored, keys)
     return target.append(fresh)
 
 

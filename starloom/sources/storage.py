@@ -16,11 +16,13 @@ names, and readers keep seeing the previous state.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -71,26 +73,34 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("as_of", T.TimestampNTZType(), True),
         T.StructField("committed_at", T.TimestampType(), False),
         T.StructField("location", T.StringType(), False),
+        T.StructField("schema", T.StringType(), False),
     ]
 )
 
 REPLACE, APPEND = "replace", "append"
+COMMIT_COL = "commit_id"
 
 
 class VersionedTable:
     """A table whose contents are immutable folders named by a commit log.
 
-    Each commit writes its rows to a fresh folder ``path/part-<n>-<id>`` and
-    then appends one row to the log ``path/_commits``: ``replace`` makes
-    the folder the whole table, ``append`` adds it to the table.  The table
-    is the folders from the latest replace onwards, so a write that dies
-    before its commit is never seen, and a replaced state stays readable
-    for audit.  ``as_of`` records the logical time of the state.
+    Each commit writes its rows to a fresh folder and then appends one row
+    to the log ``path/_commits``: ``replace`` makes the folder the whole
+    table, ``append`` adds it to the table.  The table is the folders from
+    the latest replace onwards, so a write that dies before its commit is
+    never seen, and a replaced state stays readable for audit.  ``as_of``
+    records the logical time of the state.
+
+    With ``partition_by`` each commit folder is ``path/commit_id=<n>-<id>``
+    and is itself partitioned by those columns; the table is read from its
+    root with a filter on the live commit ids, so a filter on a partition
+    column prunes folders across all commits.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.partition_by = tuple(partition_by)
         self._log = f"{self.path}/_commits"
         self._live: list | None = None
 
@@ -119,14 +129,27 @@ class VersionedTable:
         rows = self.commits()
         if not rows:
             return None
-        return self.spark.read.parquet(*[r[4] for r in rows])
+        if not self.partition_by:
+            return self.spark.read.parquet(*[r[4] for r in rows])
+        ids = [r[4].rsplit(f"{COMMIT_COL}=", 1)[1] for r in rows]
+        try:
+            stored = self.spark.read.parquet(self.path)
+        except AnalysisException:
+            # Every live commit was empty, so there is no file to read.
+            return self.spark.createDataFrame([], T.StructType.fromJson(json.loads(rows[-1][5])))
+        return stored.where(F.col(COMMIT_COL).isin(ids)).drop(COMMIT_COL)
 
     def _commit(self, df: DataFrame, kind: str, as_of) -> None:
         h = self.head()
         version = 1 if h is None else h[0] + 1
-        target = f"{self.path}/part-{version:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(target)
-        row = (version, kind, as_of, _dt.datetime.now(_dt.timezone.utc), target)
+        tag = f"{version:06d}-{uuid.uuid4().hex[:8]}"
+        if self.partition_by:
+            target = f"{self.path}/{COMMIT_COL}={tag}"
+            df.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(target)
+        else:
+            target = f"{self.path}/part-{tag}"
+            df.write.mode("errorifexists").parquet(target)
+        row = (version, kind, as_of, _dt.datetime.now(_dt.timezone.utc), target, df.schema.json())
         self.spark.createDataFrame([row], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
         live = self.commits()
         self._live = [row] if kind == REPLACE else live + [row]

@@ -1,5 +1,8 @@
 """Publishing, appending and failed writes of versioned tables."""
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,3 +37,17 @@ def test_failed_write_leaves_table_unchanged(spark, tmp_path):
         table.append(broken)
     fresh = VersionedTable(spark, str(tmp_path / "fact"))
     assert sorted(fresh.read().collect()) == [(1, "a")]
+
+
+def test_partitioned_table_prunes_and_survives_empty_commits(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "fact"), partition_by=("m",))
+    empty = spark.createDataFrame([], "k int, m int")
+    assert table.publish(empty).count() == 0
+    load.load_full(spark.createDataFrame([(1, 202401), (2, 202402)], "k int, m int"), table)
+    batch = spark.createDataFrame([(1, 202401), (3, 202403)], "k int, m int")
+    after = load.load_delta(batch, table, ["k"], prune="m")
+    assert sorted((r.k, r.m) for r in after.collect()) == [(1, 202401), (2, 202402), (3, 202403)]
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        table.read().where(F.col("m") == 202402).explain()
+    assert "PartitionFilters" in buf.getvalue()
