@@ -168,6 +168,7 @@ def resolve_key(
     null_safe: bool = False,
     hot: Sequence | None = None,
     salts: int = 64,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Left-join ``fact`` to ``dim`` on ``on`` (fact column -> dimension column)
     and add the dimension's ``key`` as ``alias``; a miss gets ``default``.
@@ -180,7 +181,9 @@ def resolve_key(
     a single-column key (see :func:`hot_values`), or hashes of a
     multi-column key whose columns have the same types on both sides (see
     :func:`hot_key_hashes`).  Fact rows with a hot key are spread over
-    ``salts`` sub-keys by a hash of the whole row, and only the hot
+    ``salts`` sub-keys by a hash of the ``salt_by`` columns (the whole row
+    when not given; name a few narrow columns that vary between rows, such
+    as a line key, so wide text columns need not be read), and only the hot
     dimension members are repeated once per sub-key, so no join task
     receives a hot key's rows alone.  The hash is deterministic, so a
     retried task sends every row to the same place.
@@ -204,7 +207,10 @@ def resolve_key(
             dim_key = F.xxhash64(*[F.col(f"_nk_{i}") for i in range(len(on))])
         is_hot = F.coalesce(fact_key.isin(values), F.lit(False))
         fact = fact.withColumn(
-            "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts))).otherwise(0)
+            "_salt",
+            F.when(
+                is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in (salt_by or fact.columns)]), F.lit(salts))
+            ).otherwise(0),
         )
         d = d.withColumn(
             "_dsalt",

@@ -25,6 +25,7 @@ def resolve_lookups(
     default: int | None = -1,
     hot_support: float | None = 0.01,
     hot: Mapping[str, list] | None = None,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Resolve natural keys to surrogates.
 
@@ -37,14 +38,17 @@ def resolve_lookups(
     one pass over the source and salted in their join (see
     :func:`~starloom.operators.keys.resolve_key`); None skips that pass,
     and ``hot`` supplies values found earlier, say over a whole table of
-    which ``src`` is one batch.
+    which ``src`` is one batch.  ``salt_by`` names the columns whose hash
+    spreads a hot key's rows.
     """
     naturals = [natural for _, natural, _ in lookups.values()]
     if hot is None:
         hot = hot_values(src, naturals, hot_support) if hot_support else {}
     out = src
     for alias, (dim, natural, key) in lookups.items():
-        out = resolve_key(out, dim, {natural: natural}, key, alias=alias, default=default, hot=hot.get(natural))
+        out = resolve_key(
+            out, dim, {natural: natural}, key, alias=alias, default=default, hot=hot.get(natural), salt_by=salt_by
+        )
     return out
 
 

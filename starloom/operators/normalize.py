@@ -159,16 +159,18 @@ def junk_fact(
     key: str = "junk_key",
     null_safe: bool = False,
     hot: Sequence[int] | None = None,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Replace the columns by the junk key.
 
     With plain equality a combination holding a NULL never matches and its
     key is NULL, not -1; ``null_safe=True`` matches NULLs too.  ``hot``
     (from :func:`~starloom.operators.keys.hot_key_hashes`) salts the
-    combinations that carry a large share of the rows.
+    combinations that carry a large share of the rows, spread by a hash of
+    ``salt_by``.
     """
     on = {c: c for c in cols}
-    return resolve_key(df, junk, on, key, default=None, null_safe=null_safe, hot=hot)
+    return resolve_key(df, junk, on, key, default=None, null_safe=null_safe, hot=hot, salt_by=salt_by)
 
 
 def composite_key(cols: Sequence[str], sep: str = "|") -> Column:

@@ -81,7 +81,9 @@ def junk_fact(spark: SparkSession, folder: str) -> DataFrame:
     lines = order_lines(spark, folder).select("order_number", "line_number", *JUNK_COLUMNS, "sales_amount")
     junk = junk_dimension_table(spark, folder)
     hot = hot_key_hashes(lines, JUNK_COLUMNS)
-    return normalize.junk_fact(lines, junk, JUNK_COLUMNS, "junk_key", hot=hot).select(
+    return normalize.junk_fact(
+        lines, junk, JUNK_COLUMNS, "junk_key", hot=hot, salt_by=["order_number", "line_number"]
+    ).select(
         "order_number", "line_number", "junk_key", "sales_amount"
     )
 
