@@ -58,10 +58,11 @@ def ingest_fact(
     fact_path: str,
     checkpoint: str,
     available_now: bool = True,
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start the fact ingestion: drop re-sent lines by ``keys``, resolve keys
     with ``resolve`` (a stream-static transformation) and append to the
-    Parquet fact at ``fact_path``."""
+    Parquet fact at ``fact_path``, partitioned by ``partition_by``."""
     distinct_lines = lines.dropDuplicates(list(keys))
     writer = (
         resolve(distinct_lines)
@@ -70,6 +71,8 @@ def ingest_fact(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     return _run(writer, available_now)
 
 
