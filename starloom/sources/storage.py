@@ -125,19 +125,22 @@ class VersionedTable:
         return None if not rows else (rows[-1][0], rows[-1][2])
 
     def read(self) -> DataFrame | None:
-        """The current contents, or None before the first commit."""
+        """The current contents, or None before the first commit.
+
+        The schema recorded by the latest commit is given to the reader, so
+        no job is spent inferring it from file footers and the partition
+        column keeps the type it was written with.
+        """
         rows = self.commits()
         if not rows:
             return None
+        schema = T.StructType.fromJson(json.loads(rows[-1][5]))
         if not self.partition_by:
-            return self.spark.read.parquet(*[r[4] for r in rows])
+            return self.spark.read.schema(schema).parquet(*[r[4] for r in rows])
         ids = [r[4].rsplit(f"{COMMIT_COL}=", 1)[1] for r in rows]
-        try:
-            stored = self.spark.read.parquet(self.path)
-        except AnalysisException:
-            # Every live commit was empty, so there is no file to read.
-            return self.spark.createDataFrame([], T.StructType.fromJson(json.loads(rows[-1][5])))
-        return stored.where(F.col(COMMIT_COL).isin(ids)).drop(COMMIT_COL)
+        with_commit = T.StructType([*schema.fields, T.StructField(COMMIT_COL, T.StringType(), True)])
+        stored = self.spark.read.schema(with_commit).parquet(self.path)
+        return stored.where(F.col(COMMIT_COL).isin(ids)).drop(COMMIT_COL).select(*schema.names)
 
     def _commit(self, df: DataFrame, kind: str, as_of) -> None:
         h = self.head()
