@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import hierarchy
 from starloom.plans.common import order_lines
-from starloom.sources.storage import run_folder
+from starloom.sources.storage import run_folder, write_table
 from starloom.sources.tables import read_table
 
 MAX_DEPTH = 100
@@ -40,8 +40,7 @@ def employee_hierarchy_build(spark: SparkSession, folder: str) -> DataFrame:
         *[f"level_{i}" for i in range(1, LEVELS + 1)],
     )
     out = run_folder(spark, "employee_hierarchy")
-    flat.write.parquet(out)
-    return spark.read.parquet(out)
+    return write_table(flat, out)
 
 
 def hierarchy_ancestors(spark: SparkSession, folder: str) -> DataFrame:

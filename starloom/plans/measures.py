@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.operators import measures
 from starloom.plans.calendar import order_calendar
 from starloom.plans.common import current_products, order_lines
-from starloom.sources.storage import run_folder
+from starloom.sources.storage import run_folder, write_table
 
 
 def with_subcategory(spark: SparkSession, folder: str, per_code: DataFrame) -> DataFrame:
@@ -96,8 +96,7 @@ def daily_fact(lines: DataFrame) -> DataFrame:
 def aggregate_daily_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the daily aggregate fact."""
     out = run_folder(spark, "daily_fact")
-    daily_fact(order_lines(spark, folder)).write.parquet(out)
-    return spark.read.parquet(out)
+    return write_table(daily_fact(order_lines(spark, folder)), out)
 
 
 def monthly_periodic_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from starloom.operators.denormalize import Level
 from starloom.operators.keys import hot_key_hashes, number_rows
 from starloom.operators.normalize import DimensionSpec
 from starloom.plans.common import current_products, order_lines
-from starloom.sources.storage import run_folder
+from starloom.sources.storage import run_folder, write_table
 from starloom.sources.tables import FINANCIALS_SCHEMA, load_typed, read_table
 
 FINANCIALS_DIMENSIONS = [
@@ -45,11 +45,9 @@ def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
     stored = {}
     for spec in FINANCIALS_DIMENSIONS:
         path = f"{out}/dim_{spec.column}"
-        dims[spec.column].write.parquet(path)
-        stored[spec.column] = spark.read.parquet(path)
+        stored[spec.column] = write_table(dims[spec.column], path)
     fact = normalize.build_fact(flat, stored, FINANCIALS_DIMENSIONS, "sale_date", FINANCIALS_MEASURES)
-    fact.write.parquet(f"{out}/fact_financials")
-    stored_fact = spark.read.parquet(f"{out}/fact_financials")
+    stored_fact = write_table(fact, f"{out}/fact_financials")
     normalize.assert_no_violations(
         normalize.check_references(stored_fact, stored, FINANCIALS_DIMENSIONS)
     )
@@ -72,8 +70,7 @@ def junk_dimension_table(spark: SparkSession, folder: str) -> DataFrame:
 def junk_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the junk dimension of the order-line codes."""
     out = run_folder(spark, "junk_dimension")
-    junk_dimension_table(spark, folder).select("junk_key", *JUNK_COLUMNS).write.parquet(out)
-    return spark.read.parquet(out)
+    return write_table(junk_dimension_table(spark, folder).select("junk_key", *JUNK_COLUMNS), out)
 
 
 def junk_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,8 +130,7 @@ def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def product_dimension_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the flattened product dimension."""
     out = run_folder(spark, "product_dimension")
-    product_dimension(spark, folder).write.parquet(out)
-    return spark.read.parquet(out)
+    return write_table(product_dimension(spark, folder), out)
 
 
 def search_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,8 +171,7 @@ def snowflake_from_flat(spark: SparkSession, folder: str) -> DataFrame:
     parent_key = None
     for level in levels:
         path = f"{out}/{names[level]}"
-        tables[level].write.parquet(path)
-        stored = spark.read.parquet(path)
+        stored = write_table(tables[level], path)
         part = stored.select(
             F.lit(names[level]).alias("level"),
             F.col(f"{level}_key").alias("member_key"),
@@ -221,8 +216,7 @@ def materialize_product_sales(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     out = run_folder(spark, "product_sales")
-    summed.write.parquet(out)
-    return spark.read.parquet(out)
+    return write_table(summed, out)
 
 
 def category_month_sales(spark: SparkSession, folder: str) -> DataFrame:

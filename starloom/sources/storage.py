@@ -57,6 +57,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/starloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new Parquet folder and return the stored rows.
+
+    The stored rows are read with the schema just written, so reading them
+    back costs no footer-inference job.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet dataset."""
     try:
