@@ -108,7 +108,7 @@ class Lexicon:
                 whole = end <= starts[text + 1]  # not across the end of its text
                 codes = np.frombuffer(line.encode("utf-32-le"), dtype=np.uint32)
                 ends = np.append(0, np.cumsum((codes[:-1] != 32) & (codes[1:] == 32)))[starts]
-                np.add.at(total, first + text[whole], weight[whole] / (1 + np.log1p(np.diff(ended)[text[whole]])))
+                np.add.at(total, first + text[whole], weight[whole] / (1 + np.log1p(np.diff(ends)[text[whole]])))
         return total
 
     def score(self, texts: pa.Array, machine: ahocorasick.Automaton) -> np.ndarray:
