@@ -137,10 +137,10 @@ def sample_labelled(docs: DataFrame, usable) -> tuple[list[str], list[str]]:
     return table["text"].to_pylist(), table["lang"].to_pylist()
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Language of every whole text.
 
-    Returns doc_id, lang_pred, score (calibrated probability) and accepted
+    Returns the columns ``keep``, lang_pred, score (calibrated probability) and accepted
     (false where the score is under the model's bound), one row per input
     row.  A NULL text, or one without any letter, is ``und`` with score 0 and
     not accepted, as is every text if no language was learned.
@@ -151,7 +151,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            texts = batch.column(1)
+            texts = batch.column(0)
             for first, logits in model.logits(texts):
                 part = texts.slice(first, len(logits))
                 known = [bool(model.languages and t and letter.search(t)) for t in part.to_pylist()]
@@ -161,12 +161,18 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     best = [model.languages[k] if ok else UNKNOWN for k, ok in zip(p.argmax(axis=1), known)]
                     score = np.where(known, p.max(axis=1), 0.0)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(part)), pa.array(best), pa.array(score), pa.array(np.array(known) & (score >= model.least))],
-                    names=["doc_id", "lang_pred", "score", "accepted"],
+                    [
+                        *batch.slice(first, len(part)).columns[1:],
+                        pa.array(best, pa.string()),
+                        pa.array(score),
+                        pa.array(np.array(known, dtype=bool) & (score >= model.least)),
+                    ],
+                    names=[*keep, "lang_pred", "score", "accepted"],
                 )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double, accepted boolean")
+    fields = "".join(f"`{name}` {docs.schema[name].dataType.simpleString()}, " for name in keep)
+    rows = docs.select(F.col("text").alias("text_to_identify"), *keep)
+    return rows.mapInArrow(run, f"{fields}lang_pred string, score double, accepted boolean")
 
 
 def fold_of(folds: int):
