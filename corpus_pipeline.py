@@ -17,7 +17,7 @@ from starloom.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return quality.judge(docs, quality.trusted_documents(spark, folder)).where("kept").select(*docs.columns)
+    return quality.kept_documents(docs, quality.trusted_documents(spark, folder))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -67,7 +67,7 @@ def phrase_bitmap(docs: DataFrame, window: int) -> np.ndarray:
         .agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit(32767))).alias("bits"))
     )
     out = np.zeros((BITMAP_BITS >> 15, 4096), dtype=np.uint8)
-    for row in blocks.toLocalIterator():
+    for row in blocks.collect():  # BITMAP_BITS at most
         out[row["block"]] = np.frombuffer(row["bits"], dtype=np.uint8)
     return out.ravel()
 

@@ -116,6 +116,17 @@ def judge(docs: DataFrame, trusted: DataFrame, least_ratio: float = LEAST_RATIO)
     )
 
 
+def kept_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps.
+
+    The verdict is made to depend on the row's number: else the optimizer
+    would move the filter below the measures and work them out again for
+    every word.
+    """
+    verdict = F.col("kept") & (F.monotonically_increasing_id() >= 0)
+    return judge(docs, trusted).withColumn("verdict", verdict).where("verdict").select(*docs.columns)
+
+
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct ids of the documents labelled as good."""
     return read_table(spark, folder, "labels").where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
