@@ -32,6 +32,7 @@ MAPS = 16  # 64-bit words of a set's parity map
 FREQUENT = 50_000
 LOCALLY_FREQUENT = 8
 CODE_BYTES = 5
+HUBS = 48  # sets that one is compared with first; the others follow unless they are joined by then
 
 
 def shingle_sets(part: Words, size: int) -> Iterator[np.ndarray]:
@@ -200,7 +201,8 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) ->
     p = maps.select(F.col("set_id").alias("a"), "n", F.col("parity").alias("p"))
     q = maps.select(F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("parity").alias("q"))
 
-    hubs = lists.where("set_id <> hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()
+    hubs = lists.where("set_id <> hub").groupBy(F.col("set_id").alias("a")).agg(F.collect_set("hub").alias("hubs"))  # a set's keys
+    hubs = hubs.select("a", F.explode(F.slice(F.array_sort("hubs"), 1, HUBS)).alias("b"))
     links = verify(hubs.join(p, "a").join(q, "b").where(close).select("a", "b"), bodies, percent).checkpoint()
     groups = connected_components(links)
     part = F.coalesce("component", "set_id").alias("part")

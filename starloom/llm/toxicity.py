@@ -52,8 +52,9 @@ def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def folded(texts: pa.Array) -> Iterator[tuple[int, str, np.ndarray]]:
     """Texts with look-alike letters and disguising digits replaced, lower-case,
     other characters as spaces: chunk by chunk the first text's position, the
-    texts joined, and their offsets.  A digit or sign counts as a letter where
-    letters stand on both sides, at most one other such sign away."""
+    texts joined by spaces, and their offsets.  A digit or sign counts as a letter
+    at a word's start or after a letter, if a letter follows; one other such sign
+    may stand between."""
     fold, letter, stands = _tables()
     for first, data, offsets in chunks(texts):
         codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), dtype=np.uint32)
@@ -63,9 +64,11 @@ def folded(texts: pa.Array) -> Iterator[tuple[int, str, np.ndarray]]:
         if len(signs):
             padded = np.concatenate([[0, 0], codes, [0, 0]])
             side = lambda one, two: letter[one] | ((stands[one] > 0) & letter[two])
-            inside = side(padded[signs + 1], padded[signs]) & side(padded[signs + 3], padded[signs + 4])
+            before = side(padded[signs + 1], padded[signs]) | (fold[padded[signs + 1]] == 32)
+            inside = before & side(padded[signs + 3], padded[signs + 4])
             out[signs[inside]] = stands[codes[signs[inside]]]
-        yield first, out.tobytes().decode("utf-32-le"), starts
+        out = np.insert(out, starts[1:], 32)  # keeps the last word of a text apart from the next text
+        yield first, out.tobytes().decode("utf-32-le"), starts + np.arange(len(starts))
 
 
 @dataclass
@@ -93,11 +96,10 @@ class Lexicon:
         """For each text, the weight of its matched stems over the logarithm of its words."""
         total = np.zeros(len(texts))
         for first, line, starts in folded(texts):
-            line += " "
             hits, harmless = [], []
             for end, (size, weight) in machine.iter(line) if self.weights else ():
                 begin = end - size + 1 - (weight is None)
-                if begin and line[begin - 1] != " " and begin not in starts:
+                if begin and line[begin - 1] != " ":
                     continue
                 (hits if weight is not None else harmless).append((begin, end, weight))
             if harmless:
@@ -105,9 +107,9 @@ class Lexicon:
             if hits:
                 begin, end, weight = map(np.array, zip(*hits))
                 text = np.searchsorted(starts, begin, side="right") - 1
-                whole = end <= starts[text + 1]  # not across the end of its text
+                whole = end < starts[text + 1]  # not across the end of its text
                 codes = np.frombuffer(line.encode("utf-32-le"), dtype=np.uint32)
-                ends = np.append(0, np.cumsum((codes[:-1] != 32) & (codes[1:] == 32)))[starts]
+                ends = np.append(0, np.cumsum((codes != 32) & (np.append(codes[1:], 32) == 32)))[starts]
                 np.add.at(total, first + text[whole], weight[whole] / (1 + np.log1p(np.diff(ends)[text[whole]])))
         return total
 
