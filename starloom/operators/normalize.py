@@ -245,17 +245,17 @@ def join_coverage(child: DataFrame, parent: DataFrame, fk: str, pk: str) -> Data
 
     All three come from one left join against the parent's key counts:
     matches give the inner count, every row (at least once) the left count,
-    and the unknown-member join adds one row per NULL key plus the child's
-    unknown row.  Dangling non-NULL keys stay unmatched in all three.
+    and the unknown-member join adds one row per NULL or unmatched -1 key plus
+    the child's unknown row.  Other dangling keys stay unmatched in all three.
     """
     keys = parent.groupBy(F.col(pk).alias("_pk")).agg(F.count(F.lit(1)).alias("_m"))
     joined = child.select(F.col(fk).alias("_fk")).join(keys, F.col("_fk") == F.col("_pk"), "left")
     matched = F.coalesce(F.sum("_m"), F.lit(0))
-    null_keys = F.count(F.when(F.col("_fk").isNull(), 1))
+    to_unknown = F.count(F.when(F.col("_fk").isNull() | ((F.col("_fk") == -1) & F.col("_m").isNull()), 1))
     return joined.agg(
         matched.cast("bigint").alias("inner_count"),
         F.coalesce(F.sum(F.coalesce(F.col("_m"), F.lit(1))), F.lit(0)).cast("bigint").alias("left_count"),
-        (matched + null_keys + 1).cast("bigint").alias("unknown_member_count"),
+        (matched + to_unknown + 1).cast("bigint").alias("unknown_member_count"),
     )
 
 

@@ -161,6 +161,7 @@ def scd2(
     ``first_sid``, ``first_sid + 1``, ... in ascending key order
     (``first_sid`` defaults to one above the largest stored surrogate), so
     each key has at most one open version and its intervals never overlap.
+    Members with a surrogate below 1 (such as the unknown member) stay as they are.
     """
     ts = ntz(as_of)
     null_ts = F.lit(None).cast("timestamp_ntz")
@@ -170,8 +171,9 @@ def scd2(
         fresh = staged
         history = None
     else:
-        open_rows = dim.where(F.col(valid_until).isNull())
-        history = dim.where(F.col(valid_until).isNotNull())
+        current = F.col(valid_until).isNull() & (F.col(sid) >= 1)
+        open_rows = dim.where(current)
+        history = dim.where(~current)
         c = detect_changes(open_rows, staged, keys, tracked)
         cls = F.col("change_class")
         kept = c.where(cls != NEW).select(
@@ -187,7 +189,7 @@ def scd2(
         )
     if first_sid is None:
         # One above the stored maximum, as a scalar subquery of the same job.
-        first_sid = 1 if dim is None else dim.select(F.coalesce(F.max(sid), F.lit(0)) + 1).scalar()
+        first_sid = 1 if dim is None else dim.select(F.greatest(F.max(sid), F.lit(0)) + 1).scalar()
     opened = number_rows(fresh, list(keys), sid, start=first_sid).select(
         sid, *cols, ts.alias(valid_from), null_ts.alias(valid_until)
     )
