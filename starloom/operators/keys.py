@@ -21,8 +21,10 @@ with no single-task step.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.sources.storage import ensure_checkpoint_dir
@@ -125,11 +127,18 @@ def add_unknown_member(
     return dim.unionByName(row)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_values(
-    df: DataFrame, cols: Sequence[str], support: float = 0.01, sample: float | None = 0.1
+    df: DataFrame, cols: Sequence[str], support: float | None = None, sample: float | None = 0.1
 ) -> dict[str, list]:
     """Candidate values holding at least ``support`` of the rows, per column.
 
+    By default that is what one shuffle partition holds on average, between
+    0.02 % and 1 % of the rows.
+
     One pass with Spark's frequent-items sketch over all columns at once,
     reading only those columns and, with ``sample``, counting a seeded
     fraction of the rows.  The lists hold at most about 1 / ``support``
@@ -139,6 +148,7 @@ def hot_values(
     """
     if df.isStreaming or not cols:
         return {c: [] for c in cols}
+    support = support or min(0.01, max(0.0002, 1 / shuffle_partitions(df.sparkSession)))
     src = df.select(*cols)
     if sample:
         src = src.sample(fraction=sample, seed=17)
@@ -147,7 +157,7 @@ def hot_values(
 
 
 def hot_key_hashes(
-    df: DataFrame, cols: Sequence[str], support: float = 0.01, sample: float | None = 0.1
+    df: DataFrame, cols: Sequence[str], support: float | None = None, sample: float | None = 0.1
 ) -> list[int]:
     """Hashes of the column combinations holding at least ``support`` of the
     rows: the multi-column counterpart of :func:`hot_values`, for
@@ -167,7 +177,7 @@ def resolve_key(
     default: int | None = -1,
     null_safe: bool = False,
     hot: Sequence | None = None,
-    salts: int = 64,
+    salts: int | None = None,
     salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Left-join ``fact`` to ``dim`` on ``on`` (fact column -> dimension column)
@@ -181,11 +191,12 @@ def resolve_key(
     a single-column key (see :func:`hot_values`), or hashes of a
     multi-column key whose columns have the same types on both sides (see
     :func:`hot_key_hashes`).  Fact rows with a hot key are spread over
-    ``salts`` sub-keys by a hash of the ``salt_by`` columns (the whole row
+    ``salts`` sub-keys (by default as many as there are shuffle partitions) by a hash of the ``salt_by`` columns (the whole row
     when not given; name a few narrow columns that vary between rows, such
     as a line key, so wide text columns need not be read), and only the hot
     dimension members are repeated once per sub-key, so no join task
-    receives a hot key's rows alone.  The hash is deterministic, so a
+    receives a hot key's rows alone.  Rows with a NULL key match nothing and
+    are always spread in the same way.  The hash is deterministic, so a
     retried task sends every row to the same place.
     """
     alias = alias or key
@@ -196,31 +207,30 @@ def resolve_key(
         (F.col(fc).eqNullSafe(F.col(f"_nk_{i}")) if null_safe else F.col(fc) == F.col(f"_nk_{i}"))
         for i, fc in enumerate(on.keys())
     ]
-    salted = bool(hot)
+    salted = bool(hot) or not null_safe
     if salted:
-        values = list(hot)
+        values = list(hot or [])
+        salts = salts or shuffle_partitions(fact.sparkSession)
+        no_match = F.lit(False) if null_safe else reduce(or_, [F.col(c).isNull() for c in on])
         if len(on) == 1:
             fact_key = F.col(next(iter(on)))
             dim_key = F.col("_nk_0")
         else:
             fact_key = F.xxhash64(*[F.col(c) for c in on])
             dim_key = F.xxhash64(*[F.col(f"_nk_{i}") for i in range(len(on))])
-        is_hot = F.coalesce(fact_key.isin(values), F.lit(False))
+        is_hot = no_match | (F.coalesce(fact_key.isin(values), F.lit(False)) if values else F.lit(False))
         fact = fact.withColumn(
             "_salt",
             F.when(
                 is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in (salt_by or fact.columns)]), F.lit(salts))
             ).otherwise(0),
         )
-        d = d.withColumn(
-            "_dsalt",
-            F.explode(
-                F.when(
-                    F.coalesce(dim_key.isin(values), F.lit(False)),
-                    F.sequence(F.lit(0), F.lit(salts - 1)),
-                ).otherwise(F.array(F.lit(0)))
-            ),
+        repeated = F.explode(
+            F.when(F.coalesce(dim_key.isin(values), F.lit(False)), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
+                F.array(F.lit(0))
+            )
         )
+        d = d.withColumn("_dsalt", repeated if values else F.lit(0))
         conds.append(F.col("_salt") == F.col("_dsalt"))
     cond = conds[0]
     for c in conds[1:]:

@@ -23,7 +23,6 @@ def resolve_lookups(
     src: DataFrame,
     lookups: Mapping[str, tuple[DataFrame, str, str]],
     default: int | None = -1,
-    hot_support: float | None = 0.01,
     hot: Mapping[str, list] | None = None,
     salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
@@ -34,16 +33,16 @@ def resolve_lookups(
     natural key, gets ``default`` (-1 for the unknown member, or None to
     leave it NULL).  Each dimension must hold a natural key once.
 
-    Natural keys holding at least ``hot_support`` of the rows are found in
-    one pass over the source and salted in their join (see
-    :func:`~starloom.operators.keys.resolve_key`); None skips that pass,
-    and ``hot`` supplies values found earlier, say over a whole table of
-    which ``src`` is one batch.  ``salt_by`` names the columns whose hash
+    Natural keys holding a large share of the rows are found in one pass over
+    the source and salted in their join (see
+    :func:`~starloom.operators.keys.resolve_key`).  ``hot`` supplies values
+    found earlier, say over a whole table of which ``src`` is one batch; an
+    empty mapping skips that pass.  ``salt_by`` names the columns whose hash
     spreads a hot key's rows.
     """
     naturals = [natural for _, natural, _ in lookups.values()]
     if hot is None:
-        hot = hot_values(src, naturals, hot_support) if hot_support else {}
+        hot = hot_values(src, naturals)
     out = src
     for alias, (dim, natural, key) in lookups.items():
         out = resolve_key(

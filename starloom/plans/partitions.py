@@ -32,9 +32,12 @@ def partition_report_left(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _totals(df: DataFrame) -> DataFrame:
-    return df.groupBy(F.col(P.PARTITION_COL).cast("int").alias(P.PARTITION_COL)).agg(
+    """Rows and sales of every partition; an empty one has 0 rows and no sales."""
+    found = df.groupBy(F.col(P.PARTITION_COL).cast("int").alias(P.PARTITION_COL)).agg(
         F.count(F.lit(1)).alias("row_count"), F.sum("sales_amount").cast("decimal(29,4)").alias("sales_amount")
     )
+    every = df.sparkSession.range(1, len(ORDER_DATE_BOUNDS) + 2).select(F.col("id").cast("int").alias(P.PARTITION_COL))
+    return every.join(found, P.PARTITION_COL, "left").fillna(0, ["row_count"])
 
 
 def partition_maintenance(spark: SparkSession, folder: str) -> DataFrame:

@@ -320,3 +320,48 @@ def test_tree_walk_allows_exactly_max_depth(spark):
     )
     paths = hierarchy.hierarchy_paths(chain, "id", "parent", "label", max_depth=3)
     assert max(r.depth for r in paths.collect()) == 3
+
+
+def test_discovered_pivot_takes_any_names_and_any_number_of_them(spark):
+    rows = [("a", "x`y", "1"), ("a", "Rating", "2"), ("b", "rating ", "3"), ("b", "rating", "4"), ("c", None, "5"), (None, "x`y", "6")]
+    df = spark.createDataFrame(rows, "lang string, part string, txt string")
+    spark.conf.set("spark.sql.pivotMaxValues", "1")
+    try:
+        out = pivots.pivot_texts_dynamic(df, "lang", "part", "txt")
+        got = {r[0]: tuple(r)[1:] for r in out.collect()}
+    finally:
+        spark.conf.unset("spark.sql.pivotMaxValues")
+    assert out.columns == ["lang", "Rating", "rating", "x`y"]
+    assert got == {"a": ("2", None, "1"), "b": (None, "3", None), "c": (None, None, None), None: (None, None, "6")}
+
+
+def test_typed_pivot_of_names_that_differ_by_case(spark):
+    rows = [(1, "Rating", "7", "int64"), (1, "rating", "high", "text")]
+    df = spark.createDataFrame(rows, "id long, k string, v string, tag string")
+    out = pivots.eav_pivot_typed(df, "id", "k", "v", [("Rating", "bigint"), ("rating", "string")])
+    assert [tuple(r) for r in out.collect()] == [(1, 7, "high")]
+
+
+def test_null_and_hot_keys_are_spread_over_join_tasks(spark):
+    rows = [(None, i) for i in range(4000)] + [("hot", i) for i in range(4000)] + [(f"c{i}", i) for i in range(100)]
+    fact = spark.createDataFrame(rows, "code string, n int")
+    dim = spark.createDataFrame([("hot", 10), ("c1", 20)], "code string, k long")
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in plain}
+    for k, v in plain.items():
+        spark.conf.set(k, v)
+    try:
+        joined = keys.resolve_key(fact, dim, {"code": "code"}, "k", hot=["hot"])
+        sizes = joined.groupBy(F.spark_partition_id().alias("task"), "code").count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    for code in (None, "hot"):
+        assert max(r["count"] for r in sizes if r["code"] == code) < 2000
+
+
+def test_empty_partitions_have_a_total(spark):
+    from starloom.plans.partitions import _totals
+
+    df = spark.createDataFrame([(2, 5)], "partition_number int, sales_amount int")
+    assert [(r[0], r[1]) for r in sorted(_totals(df).collect())] == [(1, 0), (2, 1), (3, 0), (4, 0)]
