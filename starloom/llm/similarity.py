@@ -32,6 +32,7 @@ MAPS = 16  # 64-bit words of a set's parity map
 FREQUENT = 50_000
 LOCALLY_FREQUENT = 8
 CODE_BYTES = 5
+SMALL_LIST = 500_000  # set ids that every task may hold
 HUBS = 48  # sets that one is compared with first; the others follow unless they are joined by then
 
 
@@ -99,20 +100,25 @@ def set_keys(own: np.ndarray, last: np.ndarray, percent: int, boundary: int) ->
     return np.concatenate(keys)
 
 
+def parity(own: np.ndarray, bits: int) -> np.ndarray:
+    """Bits that an odd number of the n-grams fall on, packed into bytes."""
+    return np.packbits((np.bincount((mix(own) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(np.uint8))
+
+
 def describe_sets(docs: DataFrame, last: np.ndarray, size: int, percent: int, boundary: int) -> DataFrame:
-    """doc_id, set_id (a hash of the whole set), n, keys and parity (how often n-grams fall on each bit, modulo 2)."""
+    """doc_id, set_id (a hash of the whole set), n, keys, parity (how often n-grams fall on each bit, modulo 2) and wide (the same with about a bit for each n-gram)."""
     shared = docs.sparkSession.sparkContext.broadcast(last)  # FREQUENT hashes
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words(batch.column(1), lower=True):
-                ids, sizes, keys, maps = [], [], [], []
+                ids, sizes, keys, maps, wide = [], [], [], [], []
                 for own in shingle_sets(part, size):
                     ids.append(int(range_hashes(own, np.array([0]), np.array([len(own)])).view(np.int64)[0]) if len(own) else None)
                     sizes.append(len(own))
                     keys.append(set_keys(own, shared.value, percent, boundary).view(np.int64))
-                    bits = np.bincount((mix(own) % np.uint64(MAPS * 64)).astype(np.int64), minlength=MAPS * 64) & 1
-                    maps.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
+                    maps.append(parity(own, MAPS * 64).view(np.int64))
+                    wide.append(parity(own, max(8, 1 << (len(own) - 1).bit_length())).tobytes() if len(own) else b"")
                 ends = np.append(0, np.cumsum([len(k) for k in keys])).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -121,12 +127,13 @@ def describe_sets(docs: DataFrame, last: np.ndarray, size: int, percent: int, bo
                         pa.array(sizes, pa.int64()),
                         pa.ListArray.from_arrays(ends, np.concatenate(keys)),
                         pa.ListArray.from_arrays(np.arange(part.texts + 1, dtype=np.int32) * MAPS, np.concatenate(maps)),
+                        pa.array(wide, pa.binary()),
                     ],
-                    names=["doc_id", "set_id", "n", "keys", "parity"],
+                    names=["doc_id", "set_id", "n", "keys", "parity", "wide"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, set_id bigint, n bigint, keys array<bigint>, parity array<bigint>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, set_id bigint, n bigint, keys array<bigint>, parity array<bigint>, wide binary")
 
 
 def set_bodies(docs: DataFrame, size: int) -> DataFrame:
@@ -143,8 +150,30 @@ def set_bodies(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "set_id bigint, body binary")
 
 
-def verify(pairs: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
+def rule_out(pairs: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b) without those whose wide maps differ in more bits than close sets have n-grams apart."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for n, m, x, y in zip(*(c.to_pylist() for c in batch.columns[2:])):
+                x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+                y = np.bitwise_xor.reduce(y.reshape(-1, len(x)))  # the longer map folds onto the shorter one
+                kept.append(int(np.bitwise_count(x ^ y).sum()) * (100 + percent) <= (n + m) * (100 - percent))
+            yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
+
+    one = maps.select(F.col("set_id").alias("a"), "n", F.col("wide").alias("x"))
+    two = maps.select(F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("wide").alias("y"))
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "n", "m", "x", "y").mapInArrow(run, "a bigint, b bigint")
+
+
+def verify(pairs: DataFrame, maps: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are close enough, by their whole bodies."""
+    pairs = rule_out(pairs, maps, percent).checkpoint()
+    used = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    if pairs.count() <= SMALL_LIST // 2:
+        used = F.broadcast(used)
+    bodies = bodies.join(used, "set_id", "left_semi")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def codes(body: pa.Scalar) -> np.ndarray:
@@ -173,7 +202,8 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) ->
     joins most of a large group through few comparisons.  Then all pairs with
     a common key that are still apart are compared.  Before whole sets are
     read, the number of bits in which two parity maps differ, which never
-    exceeds the number of n-grams in which the sets differ, rules pairs out.
+    exceeds the number of n-grams in which the sets differ, rules pairs out:
+    first by small maps of one size, then by maps as wide as the sets are large.
 
     A NULL or empty text has an empty set and is its own component, as has
     every row with a NULL doc_id; repeated rows stay.
@@ -193,6 +223,7 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) ->
         .checkpoint()
     )
     maps = keyed.select("set_id", "n", "parity")
+    wide = keyed.select("set_id", "n", "wide")
     used = lists.select("set_id").distinct()
     bodies = set_bodies(docs, size).join(used, "set_id").dropDuplicates(["set_id"]).checkpoint()
     differ = " + ".join(f"bit_count(p[{i}] ^ q[{i}])" for i in range(MAPS))
@@ -203,7 +234,7 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) ->
 
     hubs = lists.where("set_id <> hub").groupBy(F.col("set_id").alias("a")).agg(F.collect_set("hub").alias("hubs"))  # a set's keys
     hubs = hubs.select("a", F.explode(F.slice(F.array_sort("hubs"), 1, HUBS)).alias("b"))
-    links = verify(hubs.join(p, "a").join(q, "b").where(close).select("a", "b"), bodies, percent).checkpoint()
+    links = verify(hubs.join(p, "a").join(q, "b").where(close).select("a", "b"), wide, bodies, percent).checkpoint()
     groups = connected_components(links)
     part = F.coalesce("component", "set_id").alias("part")
     apart = (
@@ -217,7 +248,7 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) ->
     one = apart.select("key", F.col("set_id").alias("a"), F.col("part").alias("c"), "n", F.col("parity").alias("p"))
     two = apart.select(F.col("key").alias("same"), F.col("set_id").alias("b"), F.col("part").alias("d"), F.col("n").alias("m"), F.col("parity").alias("q"))
     across = one.join(two, (F.col("key") == F.col("same")) & (F.col("a") < F.col("b")) & (F.col("c") != F.col("d")) & close)
-    links = links.union(verify(across.select("a", "b").distinct(), bodies, percent))
+    links = links.union(verify(across.select("a", "b").distinct(), wide, bodies, percent))
     groups = connected_components(links).withColumnRenamed("node", "set_id")
 
     named = sets.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
