@@ -33,7 +33,7 @@ FREQUENT = 50_000
 LOCALLY_FREQUENT = 8
 CODE_BYTES = 5
 SMALL_LIST = 500_000  # set ids that every task may hold
-HUBS = 48  # sets that one is compared with first; the others follow unless they are joined by then
+HUBS = 3  # sets that one is compared with first; the others follow unless they are joined by then
 
 
 def shingle_sets(part: Words, size: int) -> Iterator[np.ndarray]:
@@ -198,8 +198,9 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) ->
     """doc_id, n_shingles and component_id (the smallest doc_id that links reach) of every document.
 
     Documents with equal sets are one set from the start.  Sets with a common
-    key are first compared with the smallest set of that key only, which
-    joins most of a large group through few comparisons.  Then all pairs with
+    key are first compared with the smallest set of that key only, and of those
+    sets with the HUBS that share most keys, which joins most of a large group
+    through few comparisons.  Then all pairs with
     a common key that are still apart are compared.  Before whole sets are
     read, the number of bits in which two parity maps differ, which never
     exceeds the number of n-grams in which the sets differ, rules pairs out:
@@ -232,8 +233,9 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) ->
     p = maps.select(F.col("set_id").alias("a"), "n", F.col("parity").alias("p"))
     q = maps.select(F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("parity").alias("q"))
 
-    hubs = lists.where("set_id <> hub").groupBy(F.col("set_id").alias("a")).agg(F.collect_set("hub").alias("hubs"))  # a set's keys
-    hubs = hubs.select("a", F.explode(F.slice(F.array_sort("hubs"), 1, HUBS)).alias("b"))
+    common = lists.where("set_id <> hub").groupBy(F.col("set_id").alias("a"), "hub").agg(F.count("*").alias("keys"))
+    hubs = common.groupBy("a").agg(F.sort_array(F.collect_list(F.struct("keys", "hub")), asc=False).alias("hubs"))  # a set's keys
+    hubs = hubs.select("a", F.explode(F.slice("hubs.hub", 1, HUBS)).alias("b"))
     links = verify(hubs.join(p, "a").join(q, "b").where(close).select("a", "b"), wide, bodies, percent).checkpoint()
     groups = connected_components(links)
     part = F.coalesce("component", "set_id").alias("part")
