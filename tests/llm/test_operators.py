@@ -96,7 +96,9 @@ def test_quality_measures_equal_brute_force(docs, texts):
     assert found[13]["ratio"] == 0 and not found[2]["kept"]
 
 
-def test_passages_equal_brute_force(docs, texts):
+@pytest.mark.parametrize("phrases_in_a_shard", [passages.SHARD_PHRASES, 0.001])
+def test_passages_equal_brute_force(docs, texts, monkeypatch, phrases_in_a_shard):
+    monkeypatch.setattr(passages, "SHARD_PHRASES", phrases_in_a_shard)
     split = {i: (t or "").encode().split() for i, t in texts.items()}
     seen = {}
     for i, words in split.items():
