@@ -91,8 +91,10 @@ def repeated_phrases(docs: DataFrame, window: int) -> Repeated:
         for batch in batches:
             for part in words(batch.column(0)):
                 at, _, named = named_phrases(part, window)
-                if len(at):  # neighbouring windows that name one phrase stand for one place
-                    found, counts = np.unique(named[run_starts(part, at, named)], return_counts=True)
+                if len(at):  # neighbouring windows around one phrase stand for one place, or for two if it recurs there
+                    runs = run_starts(part, at, named)
+                    own = named[runs]
+                    found, counts = np.unique(np.append(own, own[recurs_in_run(part, at, runs, own, window)]), return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["phrase", "n"])
 
     counts = docs.select("text").mapInArrow(run, "phrase bigint, n bigint").groupBy("phrase").agg(F.sum("n").alias("n"))
@@ -119,6 +121,23 @@ def run_starts(part: Words, at: np.ndarray, named: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, (named[1:] != named[:-1]) | (part.text_of[at[1:]] != part.text_of[at[:-1]])))
 
 
+def recurs_in_run(part: Words, at: np.ndarray, runs: np.ndarray, named: np.ndarray, window: int) -> np.ndarray:
+    """Whether each run's phrase stands at two places in it, as in text that repeats after a few words.
+
+    Equal windows of one run hold the phrase at different places.  The first
+    of all its places is in the run's first window and the last in its last.
+    """
+    phrase = min(PHRASE, window)
+    first, hashes = part.windows(phrase)
+    there = np.zeros(len(part.hashes), dtype=np.uint64)
+    there[first] = hashes
+    span = window - phrase + 1
+    begin, end = at[runs], at[np.append(runs[1:], len(at)) - 1]
+    low = begin + (there[begin[:, None] + np.arange(span)] == named[:, None]).argmax(axis=1)
+    high = end + span - 1 - (there[end[:, None] + np.arange(span - 1, -1, -1)] == named[:, None]).argmax(axis=1)
+    return low < high
+
+
 def letters(hashes: np.ndarray) -> np.ndarray:
     """One letter per word."""
     return (hashes % np.uint64(LETTERS)).astype(np.uint16)

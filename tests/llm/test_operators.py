@@ -27,6 +27,7 @@ def texts() -> dict:
         1: None, 2: "", 3: " \n\t", 4: "one", 5: "it's<|endoftext|>  I'll 12½ 中文 é\x00", 6: long, 7: long,
         8: long.replace("alpha", "changed", 2), 9: f"{prose(3, 30)}\n{shared}\n{prose(4, 30)}", 10: f"{shared} {prose(5, 60)}",
         11: "the MIT License and, again: mit\nlicense", 12: "GNU General Public License", 13: prose(6, 200),
+        14: "again " * 70, 15: f"{prose(7, 50)} {'this sentence is said over and over here ' * 20}{prose(8, 50)}",
     }
 
 
@@ -109,6 +110,7 @@ def test_passages_equal_brute_force(docs, texts, monkeypatch, phrases_in_a_shard
     for i, words in split.items():
         assert found[i]["kept_text"].encode() == b" ".join(w for k, w in enumerate(words) if (i, k) not in covered)
     assert found[9]["n_removed"] == 40 and found[9]["label"] == "clash"
+    assert found[14]["n_removed"] == 70 and found[15]["n_removed"] >= 160
 
 
 def test_near_groups(docs):
