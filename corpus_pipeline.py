@@ -31,8 +31,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group.
 
-    Documents without an id stay; rows that repeat an id and its text go."""
-    groups = similarity.near_groups(docs)
+    Near duplicates share at least 80 % of their runs of five words.  Documents without an id stay; rows that repeat an id and its text go."""
+    groups = similarity.near_groups(docs, size=5, percent=80)
     first = groups.where("doc_id IS NOT NULL").select(F.col("component_id").alias("doc_id")).distinct()
     kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.unionByName(docs.where("doc_id IS NULL")).select(*docs.columns)

@@ -186,6 +186,14 @@ def test_empty_tables(docs, tokenizer):
         assert made.count() == 0
 
 
+def test_pipeline_drops_a_copy_with_text_added(spark):
+    import corpus_pipeline
+
+    words = [f"w{i}" for i in range(1220)]
+    docs = spark.createDataFrame([(1, " ".join(words[:1000])), (2, " ".join(words)), (3, " ".join(words[600:]))], "doc_id int, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == {1, 3}
+
+
 def test_pipeline_keeps_document_columns(spark, data_dir):
     import corpus_pipeline
 
