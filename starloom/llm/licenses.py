@@ -43,6 +43,28 @@ def template_pairs(spark: SparkSession) -> DataFrame:
     return known.unionByName(spark.range(1).select(F.lit(END).alias("gram")), allowMissingColumns=True)
 
 
+def matched_pairs() -> str:
+    """How many pairs of its template a run of diagonals holds in order.
+
+    One diagonal holds all its pairs in order.  Of several, the longest chain
+    counts: each pair stands after the one before it in both the template and
+    the text, at most SHIFT words off its distance there.
+    """
+    matches = (
+        "array_sort(flatten(transform(hits, h -> transform(filter(sequence(0, 62), p -> getbit(h.places, p) = 1), "
+        "p -> struct(h.diagonal + p AS at, p AS place, 0 AS n)))))"
+    )
+    before = f"r -> r.at < m.at AND r.place < m.place AND abs(m.at - m.place - r.at + r.place) <= {SHIFT}"
+    longest = f"1 + coalesce(array_max(transform(filter(s.recent, {before}), r -> r.n)), 0)"
+    chain = (
+        f"aggregate({matches}, struct(0 AS best, slice({matches}, 1, 0) AS recent), (s, m) -> struct("
+        "greatest(s.best, coalesce(get(s.recent, size(s.recent) - 1).n, 0)) AS best, "
+        f"concat(filter(s.recent, r -> r.at >= m.at - {62 + SHIFT}), array(struct(m.at AS at, m.place AS place, {longest} AS n))) AS recent), "
+        "s -> greatest(s.best, element_at(s.recent, -1).n))"
+    )
+    return f"IF(size(hits) = 1, bit_count(hits[0].places), {chain})"
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """License labels of every whole text, one row per input row.
 
@@ -50,8 +72,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     their 64-bit hash.  Matches of one template vote for the
     diagonal (place in the text less place in the template); neighbouring
     diagonals, up to SHIFT words apart, are merged, since words may be added
-    or missing.  A short phrase counts where all its pairs match; a notice
-    gives its label where COVERED of its pairs do.
+    or missing, and the span they cover is verified by :func:`matched_pairs`.
+    A short phrase counts where all its pairs match; a notice gives its label
+    where COVERED of its pairs do, each counted once and in order.
 
     Returns doc_id, n_words, n_base (places of phrases), first_word and
     last_word (their first and last, or NULL), base_labels, labels (distinct,
@@ -65,7 +88,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     votes = (
         pairs.join(F.broadcast(template_pairs(docs.sparkSession)), "gram")  # the templates above
         .groupBy("row", "template", "label", "is_phrase", "pairs", (F.col("at") - 1 - F.coalesce("place", F.lit(0))).alias("diagonal"))
-        .agg(F.count("template").alias("votes"), F.max("doc_id").alias("doc_id"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"), F.max("doc_id").alias("doc_id"))
         .withColumn("n_words", F.when(F.col("template").isNull(), F.col("diagonal") - 1))
     )
     along = Window.partitionBy("row", "template").orderBy("diagonal")
@@ -74,8 +97,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         votes.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("run", F.sum("apart").over(along))
         .groupBy("row", "template", "label", "is_phrase", "pairs", "run")
-        .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start"), F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"))
-        .withColumn("share", F.when(F.col("votes") > 0, F.least(F.col("votes") / F.col("pairs"), F.lit(1.0))))
+        .agg(F.collect_list(F.struct("diagonal", "places")).alias("hits"), F.min("diagonal").alias("start"), F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"))
+        .withColumn("share", F.when(F.col("template").isNotNull(), F.expr(matched_pairs()) / F.col("pairs")))
     )
     base = F.col("is_phrase") & (F.col("share") == 1)
     found = base | (~F.col("is_phrase") & (F.col("share") >= COVERED))

@@ -86,6 +86,14 @@ def test_licenses(docs):
     assert by_id(licenses.scan_licenses(moved))[1]["labels"] == "bsd"
 
 
+def test_repeated_and_shuffled_words_are_no_license(spark):
+    parts = ["compliance with the license", "file except in", "may not use this"]
+    rows = [(1, "use this file " * 3), (2, " ".join(parts)), (3, f"{'use this file ' * 9} you may not use this file, except in compliance with the License")]
+    found = by_id(licenses.scan_licenses(spark.createDataFrame(rows, "doc_id int, text string")))
+    assert [found[i]["labels"] for i in (1, 2, 3)] == ["", "", "apache"]
+    assert found[1]["score"] < 0.3 and found[3]["score"] == 1
+
+
 def test_quality_measures_equal_brute_force(docs, texts):
     found = by_id(quality.judge(docs, docs.select("doc_id").limit(0)))
     for i, text in texts.items():
