@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -17,9 +18,25 @@ from starloom.sources.storage import ensure_checkpoint_dir
 from starloom.sources.tables import read_table
 
 BITS = 128
-RADIUS = 6
+SIMILARITY = 0.8
 SEARCH_EVERY = 100
 
+
+def radius_for(similarity: float, run: int = 5) -> int:
+    """Within how many bits nearly all texts lie whose runs of ``run`` words have this Jaccard similarity.
+
+    Scattered edits that leave the similarity leave a share of the words, and
+    so of the pairs of words, which is the cosine of the term vectors.  Each
+    bit differs with probability angle / pi; two standard deviations are added.
+    """
+    kept = 2 * similarity / (1 + similarity)
+    differ = math.acos(kept ** (2 / run)) / math.pi
+    return math.floor(BITS * differ + 2 * math.sqrt(BITS * differ * (1 - differ)))
+
+
+RADIUS = radius_for(SIMILARITY)
+FLIPS = 2
+
 _SIGNS = (np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64) * 2 - 1).reshape(256, 8)
 
 
@@ -135,21 +152,22 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     return inner.unionByName(tails.select("doc_id", "text", "following").mapInArrow(join_ends, f"doc_id {kind}, {_RESULT}"))
 
 
-def block_keys(fingerprint: Column, radius: int = RADIUS, equal: int = 2) -> Column:
-    """Keys of the permuted block tables.
+def block_keys(fingerprint: Column, radius: int = RADIUS, flips: int = 0) -> Column:
+    """Keys of the block tables, each with up to ``flips`` bits of its block changed.
 
-    The bits fall into ``radius + equal`` blocks, so two fingerprints that
-    differ in at most ``radius`` bits agree in at least ``equal`` blocks, and
-    share the key of that choice of blocks.  More equal blocks make longer
-    keys, which larger collections need.
+    There are so many blocks that two fingerprints within ``radius`` bits
+    differ in at most FLIPS bits of one of them.  So one side is stored by its
+    blocks as they are, and the other looks up all keys that near.
     """
-    digits = BITS // 4
-    cuts = [round(i * digits / (radius + equal)) for i in range(radius + equal + 1)]
-    block = [F.substring(fingerprint, a + 1, b - a) for a, b in zip(cuts, cuts[1:])]
-    return F.array(*[
-        F.xxhash64(F.lit(i), *[block[b] for b in chosen])
-        for i, chosen in enumerate(combinations(range(radius + equal), equal))
-    ])
+    blocks, digits = radius // (FLIPS + 1) + 1, BITS // 4
+    cuts = [round(i * digits / blocks) for i in range(blocks + 1)]
+    keys = []
+    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        masks = [sum(1 << bit for bit in some) for n in range(flips + 1) for some in combinations(range(4 * (b - a)), n)]
+        block = F.conv(F.substring(fingerprint, a + 1, b - a), 16, 10).cast("long")
+        own = F.transform(F.lit(masks).cast("array<bigint>"), lambda mask: block.bitwiseXOR(mask))
+        keys.append(F.transform(own, lambda value: value * blocks + i))
+    return F.flatten(F.array(*keys))
 
 
 def near_counts(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -162,7 +180,7 @@ def near_counts(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) ->
     stored = prints.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("copies"))
     stored = stored.select("copies", F.col("fingerprint").alias("found"), F.explode(block_keys(F.col("fingerprint"), radius)).alias("key"))
     asked = queries.select("fingerprint").distinct()
-    asked = asked.select("fingerprint", F.explode(block_keys(F.col("fingerprint"), radius)).alias("key"))
+    asked = asked.select("fingerprint", F.explode(block_keys(F.col("fingerprint"), radius, FLIPS)).alias("key"))
     differ = sum(F.bit_count(half("fingerprint", i).bitwiseXOR(half("found", i))) for i in range(BITS // 64))
     near = asked.join(stored, "key").where(differ <= radius).select("fingerprint", "found", "copies").distinct()
     return near.groupBy("fingerprint").agg(F.sum("copies").alias("n_near"))

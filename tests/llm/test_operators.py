@@ -153,7 +153,26 @@ def test_fingerprints(docs):
     assert rows[1]["n_chars"] == 0 and len(rows) == docs.count()
     near = {r["fingerprint"]: r["n_near"] for r in fingerprints.near_counts(found, found).collect()}
     raw = [int(r["fingerprint"], 16) for r in rows.values()]
-    assert all(near[r["fingerprint"]] == sum((int(r["fingerprint"], 16) ^ x).bit_count() <= 6 for x in raw) for r in rows.values())
+    assert all(near[r["fingerprint"]] == sum((int(r["fingerprint"], 16) ^ x).bit_count() <= fingerprints.RADIUS for x in raw) for r in rows.values())
+
+
+@pytest.mark.parametrize("similarity", [0.8, 0.9])
+def test_fingerprint_search_finds_edited_copies(similarity):
+    pool, found = [f"w{i}" for i in range(3000)], []
+    for seed in range(200):
+        random.seed(seed)
+        words = random.choices(pool, k=600)
+        runs = lambda w: {tuple(w[k : k + 5]) for k in range(len(w) - 4)}
+        edited = list(words)
+        while True:
+            more = list(edited)
+            more[random.randrange(600)] = "edited"
+            if len(runs(words) & runs(more)) < similarity * len(runs(words) | runs(more)):
+                break
+            edited = more
+        a, b = fingerprints.fingerprints(pa.array([" ".join(words), " ".join(edited)]))
+        found.append(int(np.unpackbits(a ^ b).sum()) <= fingerprints.RADIUS)
+    assert np.mean(found) >= 0.95
 
 
 def test_language_is_learned_and_uncertain_texts_are_rejected(spark):
