@@ -19,6 +19,10 @@ BLOCKS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split()
 )
+# Those that hold text of the part they stand in, and don't start a part of their own.
+TEXTS = frozenset(
+    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td tfoot th thead tr ul".split()
+)
 # Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that never hold the article's text.
@@ -102,15 +106,28 @@ class _Blocks(HTMLParser):
                 self.linked += len(data.strip())
 
 
+def part_of(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The part of the page that a path belongs to: its innermost element that isn't one of TEXTS.
+
+    Lists and tables that stand directly in the page's body are parts as well.
+    """
+    n = len(path)
+    while n and path[n - 1].split(".")[0] in TEXTS:
+        n -= 1
+    inner = n and path[n - 1].split(".")[0] not in ("html", "body")
+    return path[:n] if inner or len(path) <= n + 1 else path[: n + 1]
+
+
 def main_text(html: str | None, share: float = 0.3) -> str:
     """The article's text of one page.
 
     Blocks of text are grouped by their path of block elements from the root.
     A path's length ratio (characters per block) and punctuation ratio are
     fused into one score, less what is linked, and smoothed with the scores
-    of the blocks before and after.  Paths that reach ``share`` of the best
-    are content, and so is what stands beside or under them in the same
-    article, such as its headings, lists and short paragraphs.  Parts named
+    of the blocks before and after in the same part of the page.  Parts with
+    a path that reaches ``share`` of the best are content at any depth, with
+    their headings, lists and short paragraphs.  Where the best path stands in
+    an article or main element, only parts of that element are.  Parts named
     as menus, adverts, comments and so on are left out beforehand.
     """
     parser = _Blocks()
@@ -129,31 +146,20 @@ def main_text(html: str | None, share: float = 0.3) -> str:
         path: (length / count * (1 + marks / count)) ** 0.5 * (1 - linked / length)
         for path, (count, length, marks, linked) in sums.items()
     }
-    series = [ratio[path] for path, _, _ in blocks]
+    part = {path: part_of(path) for path in sums}
+    series: dict[tuple[str, ...], list[tuple[str, ...]]] = defaultdict(list)
+    for path, _, _ in blocks:
+        series[part[path]].append(path)
     smooth: dict[tuple[str, ...], list[float]] = defaultdict(list)
-    for i, (path, _, _) in enumerate(blocks):
-        near = series[max(0, i - 1) : i + 2]
-        smooth[path].append((series[i] + sum(near) / len(near)) / 2)
+    for paths in series.values():
+        for i, path in enumerate(paths):
+            near = [ratio[p] for p in paths[max(0, i - 1) : i + 2]]
+            smooth[path].append((ratio[path] + sum(near) / len(near)) / 2)
     score = {path: sum(x) / len(x) for path, x in smooth.items()}
     best = max(score, key=lambda path: (score[path] * sums[path][1] ** 0.5, path))
-
-    def home(path: tuple[str, ...]) -> tuple[str, ...]:
-        """The article that a path belongs to: its outermost article or main element, or else its parent."""
-        for i, label in enumerate(path):
-            if label.startswith(("article.", "main.")):
-                return path[: i + 1]
-        return path[:-1]
-
-    at = home(best)
-    marked = bool(at) and at[-1].startswith(("article.", "main."))
-    root = len(at) <= 2 and not marked  # the page's body: only what stands directly in it is beside the content
-
-    def content(path: tuple[str, ...]) -> bool:
-        if path[: len(at)] == at and (len(path) <= len(at) + 1 if root else True):
-            return True
-        return not marked and score[path] >= share * score[best] and home(path)[:-1] == at[:-1]
-
-    return " ".join(text for path, text, _ in blocks if content(path))
+    marked = next((i + 1 for i, label in enumerate(best) if label.startswith(("article.", "main."))), 0)
+    content = {part[path] for path in score if path[:marked] == best[:marked] and score[path] >= share * score[best]}
+    return " ".join(text for path, text, _ in blocks if part[path] in content)
 
 
 def extract_pages(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:

@@ -204,6 +204,15 @@ def test_pages():
     assert pages.main_text(None) == pages.main_text("") == pages.main_text("<script>x</script>") == ""
 
 
+def test_pages_keep_what_scores_high_at_any_depth():
+    long = "<p>A long sentence, with commas, that says a good deal about the matter at hand; and then some more.</p>"
+    intro, sections = f"<h1>Head</h1>{long}", f'<div class="section">{long * 3}</div>' * 3
+    text = long[3:-4]
+    assert pages.main_text(f'<body><div class="post">{intro}<div class="parts">{sections}</div></div></body>') == " ".join(["Head", *[text] * 10])
+    offer = '<div class="xq7"><a href="/buy">Buy now</a> today</div>'  # an advert by no known name
+    assert pages.main_text(f"<body><article>{intro}{offer}<ul><li>One</li><li>Two</li></ul>{long}</article></body>") == f"Head {text} One Two {text}"
+
+
 def test_empty_tables(docs, tokenizer):
     none = docs.limit(0)
     for made in (
