@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import ahocorasick
@@ -75,6 +75,15 @@ class Encoder:
         """Ids of one piece."""
         raise NotImplementedError
 
+    def encode_new(self, pieces: list[bytes]) -> tuple[Sequence[int], list[int]]:
+        """Ids of several new pieces, one after the other, and how many each has."""
+        found, sizes = array("I"), []
+        for piece in pieces:
+            ids = [self.special[piece]] if piece in self.special else self.new_ids(piece)
+            sizes.append(len(ids))
+            found.extend(ids)
+        return found, sizes
+
     def places(self, hashes: np.ndarray, begin: np.ndarray, end: np.ndarray, blob: bytes) -> tuple:
         """Where in ``self.ids`` the ids of each piece begin, and how many they are."""
         if self.used > 8 * SLOTS:
@@ -84,12 +93,7 @@ class Encoder:
         missing = np.flatnonzero(self.slot_hash[slots] != hashes)
         if len(missing):
             new, at, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
-            found, each = array("I"), []
-            for a, b in zip(begin[missing[at]].tolist(), end[missing[at]].tolist()):
-                piece = blob[a:b]
-                ids = [self.special[piece]] if piece in self.special else self.new_ids(piece)
-                each.append(len(ids))
-                found.extend(ids)
+            found, each = self.encode_new([blob[a:b] for a, b in zip(begin[missing[at]].tolist(), end[missing[at]].tolist())])
             each = np.array(each)
             total = self.used + len(found)
             if total > len(self.ids):
