@@ -1,10 +1,9 @@
 """Loading facts: key resolution, full and delta loads, pending-row previews,
 query-defined facts and date slices.
 
-Targets are :class:`~starloom.sources.storage.VersionedTable` objects, so a
-full load replaces the table by committing a new folder, a delta load
-appends one folder per batch, and a load that stops before its commit
-leaves the target exactly as it was.
+Targets are names of stored tables (:mod:`starloom.sources.catalog`): a full
+load replaces the table, a delta load appends to it, and a load that fails
+leaves the table's rows exactly as they were.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import hot_values, resolve_key
-from starloom.sources.storage import VersionedTable
+from starloom.sources.catalog import append_rows, replace_table, stored
 
 
 def resolve_lookups(
@@ -74,9 +73,9 @@ def materialize_flat(
     return fact.sparkSession.read.parquet(path)
 
 
-def load_full(df: DataFrame, target: VersionedTable) -> DataFrame:
-    """Replace the target's rows with ``df``; a rerun commits an identical table."""
-    return target.publish(df)
+def load_full(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the rows of the stored table ``target`` with ``df``; a rerun leaves an identical table."""
+    return replace_table(df, target, partition_by)
 
 
 def pending_rows(batch: DataFrame, target: DataFrame | None, keys: Sequence[str]) -> DataFrame:
@@ -90,7 +89,7 @@ def pending_rows(batch: DataFrame, target: DataFrame | None, keys: Sequence[str]
 
 
 def load_delta(
-    batch: DataFrame, target: VersionedTable, keys: Sequence[str], prune: str | None = None
+    batch: DataFrame, target: str, keys: Sequence[str], prune: str | None = None
 ) -> DataFrame:
     """Append the batch rows not yet loaded (by ``keys``); never updates or
     removes.  Running the same batch again appends nothing.
@@ -100,15 +99,14 @@ def load_delta(
     keys are then read only from the partitions the batch touches, so the
     cost of a delta follows the batch, not the history.
     """
-    stored = target.read()
-    if stored is not None and prune is not None:
+    present = stored(batch.sparkSession, target)
+    if present is not None and prune is not None:
         values = [r[0] for r in batch.select(prune).distinct().collect()]
         touched = F.col(prune).isin([v for v in values if v is not None])
         if None in values:
             touched = touched | F.col(prune).isNull()
-        stored = stored.where(touched)
-    fresh = pending_rows(batch, stored, keys)
-    return target.append(fresh)
+        present = present.where(touched)
+    return append_rows(pending_rows(batch, present, keys), target)
 
 
 def delta_preview(batch: DataFrame, target: DataFrame | None, keys: Sequence[str]) -> DataFrame:

@@ -3,13 +3,14 @@ fed by the staged reseller snapshots, change classes between snapshots,
 keyed change sets and incremental extension of a keyed dimension.
 
 Snapshots are applied one at a time in snapshot order, as they would
-arrive in production; each new state is written to a new folder and
-published by a commit only after the write succeeded.
+arrive in production; each new state replaces the stored table's rows only
+after it has been written.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,14 @@ from starloom.functions.dates import ntz
 
 from starloom.operators import scd
 from starloom.operators.keys import number_rows
-from starloom.sources.storage import VersionedTable, run_folder
+from starloom.sources.catalog import append_rows, properties, replace_table, stored
 from starloom.sources.tables import read_table
 
 KEYS = ["reseller_code"]
 TRACKED = ["reseller_name", "business_type", "territory_code", "annual_revenue", "number_employees", "email"]
 
+AS_OF = "as_of"  # the table property that holds the time of the latest snapshot applied
+
 # The snapshots that define the keyed change set, and the first stored
 # dimension before incremental extension.
 BASE_SNAPSHOT = _dt.datetime(2024, 1, 1, 2, 0)
@@ -45,38 +48,29 @@ def stage_at(snaps: DataFrame, t: _dt.datetime) -> DataFrame:
     return snaps.where(F.col("snapshot_at") == ntz(t)).select(*KEYS, *TRACKED)
 
 
-class DimensionStore:
-    """A slowly changing dimension kept as a versioned table.
+def apply_snapshot(
+    name: str, stage: DataFrame, as_of: _dt.datetime, step: Callable, append: bool = False
+) -> DataFrame:
+    """Bring the stored dimension ``name`` to the state of one snapshot.
 
-    ``apply`` refuses a stage older than the stored state, computes the next
-    state with ``step(current, stage, as_of)`` and publishes it.
+    ``step(current, stage, as_of)`` gives the next state or, with ``append``, the
+    rows to add.  The snapshot's time is noted with the table, and a snapshot
+    older than the noted one is refused.
     """
-
-    def __init__(self, spark: SparkSession, path: str, step, append: bool = False):
-        self.table = VersionedTable(spark, path)
-        self.step = step
-        self.append_only = append
-
-    def apply(self, stage: DataFrame, as_of: _dt.datetime) -> DataFrame:
-        head = self.table.head()
-        if head is not None:
-            scd.check_as_of(head[1], as_of)
-        current = self.table.read()
-        nxt = self.step(current, stage, as_of)
-        if self.append_only:
-            return self.table.append(nxt, as_of)
-        return self.table.publish(nxt, as_of)
-
-    def read(self) -> DataFrame | None:
-        return self.table.read()
+    spark = stage.sparkSession
+    latest = properties(spark, name).get(AS_OF)
+    scd.check_as_of(latest and _dt.datetime.fromisoformat(latest), as_of)
+    nxt = step(stored(spark, name), stage, as_of)
+    return (append_rows if append else replace_table)(nxt, name, notes={AS_OF: as_of.isoformat()})
 
 
-def _apply_all(spark: SparkSession, folder: str, name: str, step, append: bool = False) -> DataFrame:
+def _apply_all(spark: SparkSession, folder: str, name: str, step: Callable, append: bool = False) -> DataFrame:
+    """Build the stored dimension ``name`` anew from the first snapshot on."""
     snaps = snapshots(spark, folder)
-    store = DimensionStore(spark, run_folder(spark, name), step, append)
-    result = None
-    for t in snapshot_times(snaps):
-        result = store.apply(stage_at(snaps, t), t)
+    first, *later = snapshot_times(snaps)
+    result = replace_table(step(None, stage_at(snaps, first), first), name, notes={AS_OF: first.isoformat()})
+    for t in later:
+        result = apply_snapshot(name, stage_at(snaps, t), t, step, append)
     return result
 
 
@@ -146,13 +140,12 @@ def dimension_incremental_extend(spark: SparkSession, folder: str) -> DataFrame:
     first = snaps.agg(F.min("snapshot_at")).collect()[0][0]
     initial = snaps.where(F.col("snapshot_at") == ntz(first))
     later = snaps.where(F.col("snapshot_at") > ntz(first))
-    store = VersionedTable(spark, run_folder(spark, "reseller_keys"))
-    stored = store.publish(
-        number_rows(initial.select("reseller_code").distinct(), ["reseller_code"], "reseller_key")
+    members = replace_table(
+        number_rows(initial.select("reseller_code").distinct(), ["reseller_code"], "reseller_key"), "reseller_keys"
     )
-    store.append(scd.extend_dimension(stored, later, ["reseller_code"], "reseller_key"))
+    members = append_rows(scd.extend_dimension(members, later, ["reseller_code"], "reseller_key"), "reseller_keys")
     seen = snaps.groupBy("reseller_code").agg(F.min("snapshot_at").alias("first_seen_at"))
-    return store.read().join(seen, "reseller_code").select("reseller_key", "reseller_code", "first_seen_at")
+    return members.join(seen, "reseller_code").select("reseller_key", "reseller_code", "first_seen_at")
 
 
 _SNAPS = """

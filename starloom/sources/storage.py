@@ -1,29 +1,18 @@
-"""Where stored tables live, and how new table states are published.
+"""Where tables and checkpoints are written.
 
 Stored tables are Parquet folders under a shared work folder.  The work
 folder is the one the cluster names in ``spark.checkpoint.dir``; it is read
 from the session, so every executor sees the same place.  Only a local
 session without that setting gets a private folder of its own.
-
-Parquet folders cannot be updated in place, so a table that changes over
-time (a slowly changing dimension, a fact that is appended to) is kept as a
-:class:`VersionedTable`: each state is written to a fresh version folder and
-becomes visible only when a commit record is appended after the write has
-succeeded.  A run that dies half way leaves an orphan folder that no commit
-names, and readers keep seeing the previous state.
+Tables that persist between runs are in :mod:`starloom.sources.catalog`.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import json
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def work_root(spark: SparkSession) -> str:
@@ -65,114 +54,3 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet dataset."""
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False
-
-
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType(), False),
-        T.StructField("kind", T.StringType(), False),
-        T.StructField("as_of", T.TimestampNTZType(), True),
-        T.StructField("committed_at", T.TimestampType(), False),
-        T.StructField("location", T.StringType(), False),
-        T.StructField("schema", T.StringType(), False),
-    ]
-)
-
-REPLACE, APPEND = "replace", "append"
-COMMIT_COL = "commit_id"
-
-
-class VersionedTable:
-    """A table whose contents are immutable folders named by a commit log.
-
-    Each commit writes its rows to a fresh folder and then appends one row
-    to the log ``path/_commits``: ``replace`` makes the folder the whole
-    table, ``append`` adds it to the table.  The table is the folders from
-    the latest replace onwards, so a write that dies before its commit is
-    never seen, and a replaced state stays readable for audit.  ``as_of``
-    records the logical time of the state.
-
-    With ``partition_by`` each commit folder is ``path/commit_id=<n>-<id>``
-    and is itself partitioned by those columns; the table is read from its
-    root with a filter on the live commit ids, so a filter on a partition
-    column prunes folders across all commits.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: tuple[str, ...] = ()):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.partition_by = tuple(partition_by)
-        self._log = f"{self.path}/_commits"
-        self._live: list | None = None
-
-    def commits(self) -> list:
-        """Commit rows from the latest replace onwards, oldest first.
-
-        The log is read once per object and then kept up to date by this
-        object's own commits (one writer per table).
-        """
-        if self._live is None:
-            if not path_exists(self.spark, self._log):
-                self._live = []
-            else:
-                rows = self.spark.read.parquet(self._log).orderBy("version").collect()
-                last = max((i for i, r in enumerate(rows) if r["kind"] == REPLACE), default=0)
-                self._live = [tuple(r) for r in rows[last:]]
-        return self._live
-
-    def head(self):
-        """(version, as_of) of the latest commit, or None when empty."""
-        rows = self.commits()
-        return None if not rows else (rows[-1][0], rows[-1][2])
-
-    def read(self) -> DataFrame | None:
-        """The current contents, or None before the first commit.
-
-        The schema recorded by the latest commit is given to the reader, so
-        no job is spent inferring it from file footers and the partition
-        column keeps the type it was written with.
-        """
-        rows = self.commits()
-        if not rows:
-            return None
-        schema = T.StructType.fromJson(json.loads(rows[-1][5]))
-        if not self.partition_by:
-            return self.spark.read.schema(schema).parquet(*[r[4] for r in rows])
-        ids = [r[4].rsplit(f"{COMMIT_COL}=", 1)[1] for r in rows]
-        with_commit = T.StructType([*schema.fields, T.StructField(COMMIT_COL, T.StringType(), True)])
-        stored = self.spark.read.schema(with_commit).parquet(self.path)
-        return stored.where(F.col(COMMIT_COL).isin(ids)).drop(COMMIT_COL).select(*schema.names)
-
-    def _commit(self, df: DataFrame, kind: str, as_of) -> None:
-        h = self.head()
-        version = 1 if h is None else h[0] + 1
-        tag = f"{version:06d}-{uuid.uuid4().hex[:8]}"
-        if self.partition_by:
-            target = f"{self.path}/{COMMIT_COL}={tag}"
-            df.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(target)
-        else:
-            target = f"{self.path}/part-{tag}"
-            df.write.mode("errorifexists").parquet(target)
-        row = (version, kind, as_of, _dt.datetime.now(_dt.timezone.utc), target, df.schema.json())
-        self.spark.createDataFrame([row], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
-        live = self.commits()
-        self._live = [row] if kind == REPLACE else live + [row]
-
-    def publish(self, df: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
-        """Replace the contents with ``df``; returns the stored rows."""
-        self._commit(df, REPLACE, as_of)
-        return self.read()
-
-    def append(self, df: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
-        """Add ``df`` to the contents; returns the stored rows."""
-        self._commit(df, APPEND, as_of)
-        return self.read()

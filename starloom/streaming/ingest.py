@@ -12,8 +12,7 @@ Two continuous jobs read them:
   repeats a line.
 * :func:`maintain_daily_aggregate` keeps the daily aggregate fact of
   distinct lines.  Late lines update their own earlier day: the running
-  totals per day are streaming state, and each batch publishes the updated
-  table as a new committed version.
+  totals per day are streaming state, and each batch replaces the stored table.
 
 Neither job uses a watermark, because a line may arrive any time after its
 order date and must never be dropped for lateness.  The deduplication state
@@ -32,7 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import date_key
-from starloom.sources.storage import VersionedTable
+from starloom.sources.catalog import replace_table
 
 
 def read_stream(
@@ -88,7 +87,7 @@ def daily_totals(lines: DataFrame, date_col: str, quantity: str, amount: str) ->
 def maintain_daily_aggregate(
     lines: DataFrame,
     keys: Sequence[str],
-    table: VersionedTable,
+    table: str,
     checkpoint: str,
     date_col: str = "order_date",
     quantity: str = "order_quantity",
@@ -96,11 +95,11 @@ def maintain_daily_aggregate(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the daily aggregate: distinct lines summed per day, every batch
-    publishing the whole (day-bounded) table as a new version."""
+    replacing the whole (day-bounded) stored table ``table``."""
     totals = daily_totals(lines.dropDuplicates(list(keys)), date_col, quantity, amount)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.publish(batch)
+        replace_table(batch, table)
 
     writer = (
         totals.writeStream.outputMode("complete")

@@ -3,7 +3,7 @@ saved progress.  All rows are made up for the tests."""
 
 import datetime as dt
 
-from starloom.sources.storage import VersionedTable
+from starloom.sources.catalog import stored
 from starloom.streaming import ingest
 
 SCHEMA = "order_number string, line_number int, order_date timestamp_ntz, order_quantity int, sales_amount int"
@@ -32,10 +32,9 @@ def test_daily_aggregate_counts_each_line_once_and_updates_late_days(spark, tmp_
     landing = tmp_path / "landing"
     land(spark, str(landing / "w1"), [("SO1", 1, d1, 2, 10), ("SO2", 1, d2, 1, 5)])
     schema = spark.createDataFrame([], SCHEMA).schema
-    table = VersionedTable(spark, str(tmp_path / "daily"))
     def run():
         ingest.maintain_daily_aggregate(
-            ingest.read_stream(spark, f"{landing}/*", schema), ["order_number", "line_number"], table,
+            ingest.read_stream(spark, f"{landing}/*", schema), ["order_number", "line_number"], "test_daily",
             str(tmp_path / "cp"),
         ).awaitTermination()
 
@@ -43,5 +42,5 @@ def test_daily_aggregate_counts_each_line_once_and_updates_late_days(spark, tmp_
     # a late line for the first day, and a re-sent copy of a line already counted
     land(spark, str(landing / "w2"), [("SO3", 1, d1, 4, 20), ("SO1", 1, d1, 2, 10)])
     run()
-    got = {r.order_date_key: (r.line_count, r.order_quantity, r.sales_amount) for r in table.read().collect()}
+    got = {r.order_date_key: (r.line_count, r.order_quantity, r.sales_amount) for r in stored(spark, "test_daily").collect()}
     assert got == {20240105: (2, 6, 30), 20240106: (1, 1, 5)}
