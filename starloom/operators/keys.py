@@ -20,7 +20,7 @@ with no single-task step.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -127,6 +127,16 @@ def add_unknown_member(
     return dim.unionByName(row)
 
 
+def ensure_unknown_member(dim: DataFrame, key: str, values: Mapping[str, object], key_value: int = -1) -> DataFrame:
+    """``dim`` with a member ``key_value`` that has ``values`` and is NULL elsewhere,
+    unless it holds that key already."""
+    types = {f.name: f.dataType for f in dim.schema.fields}
+    given = {**values, key: key_value}
+    member = dim.sparkSession.range(1).select(*[F.lit(given.get(c)).cast(types[c]).alias(c) for c in dim.columns])
+    held = dim.where(F.col(key) == key_value).select(key)
+    return dim.unionByName(member.join(held, key, "left_anti").select(*dim.columns))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -15,7 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import hot_values, resolve_key
-from starloom.sources.catalog import append_rows, replace_table, stored
+from starloom.sources.catalog import append_rows, reload_partitions, replace_table, stored
+from starloom.sources.storage import run_folder, write_table
+
+FILES = 8  # most files that a rebuilt partition is written as
 
 
 def resolve_lookups(
@@ -109,6 +112,28 @@ def load_delta(
     return append_rows(pending_rows(batch, present, keys), target)
 
 
+def reload_late(batch: DataFrame, target: str, keys: Sequence[str], partition: str, belongs: Column) -> DataFrame:
+    """Bring late rows into a partitioned table by rebuilding only the partitions they touch.
+
+    The batch's new rows (by ``keys``, which share a partition; copies count once)
+    and the stored rows of the touched partitions are staged together.  Staged
+    rows for which ``belongs`` is not true are refused.  All other partitions' files
+    stay, and a batch without new rows writes nothing.
+    """
+    spark, staging = batch.sparkSession, run_folder(batch.sparkSession, "staging")
+    touched = [r[0] for r in batch.select(partition).distinct().collect()]  # one value per partition
+    present = stored(spark, target).where(F.col(partition).isin(touched))
+    fresh = write_table(pending_rows(batch, present, keys).dropDuplicates(list(keys)), f"{staging}/new")
+    rebuilt = [r[0] for r in fresh.select(partition).distinct().collect()]
+    if not rebuilt:
+        return stored(spark, target)
+    staged = write_table(present.where(F.col(partition).isin(rebuilt)).unionByName(fresh), f"{staging}/rebuilt")
+    strays = staged.where(~F.coalesce(belongs, F.lit(False))).count()
+    if strays:
+        raise ValueError(f"{strays} staged rows lie outside their {partition}")
+    return reload_partitions(staged.repartition(partition, F.pmod(F.xxhash64(*keys), F.lit(FILES))), target)
+
+
 def delta_preview(batch: DataFrame, target: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """Distinct pending rows, each shown once."""
     return pending_rows(batch, target, keys).distinct()
