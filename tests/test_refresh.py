@@ -31,7 +31,13 @@ def test_repeating_the_latest_run_changes_neither_table(spark, data_dir):
 def test_late_lines_rebuild_only_their_partitions(spark):
     schema = "k int, m int, month int"
     load.load_full(spark.createDataFrame([(1, 1, 1), (2, 2, 2)], schema), "test_late", ["month"])
-    files = lambda: {r[0]: r[1] for r in catalog.stored(spark, "test_late").groupBy("month").agg(F.sort_array(F.collect_set(F.input_file_name()))).collect()}
+
+    def files() -> dict:
+        found = {}
+        for month, name in catalog.stored(spark, "test_late").select("month", F.input_file_name()).distinct().collect():
+            found.setdefault(month, set()).add(name)
+        return found
+
     before = files()
     batch = spark.createDataFrame([(1, 1, 1), (3, 2, 2), (3, 2, 2), (4, 3, 3)], schema)
     inside = F.col("m") == F.col("month")
