@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import denormalize, normalize
 from starloom.operators.denormalize import Level
-from starloom.operators.keys import hot_key_hashes, number_rows
+from starloom.operators.keys import ensure_unknown_member, hot_key_hashes, number_rows
 from starloom.operators.normalize import DimensionSpec
 from starloom.plans.common import current_products, order_lines
 from starloom.sources.storage import run_folder, write_table
@@ -276,6 +276,21 @@ def budget_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def products_without_null_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Products with their subcategories through a plain inner join of the
+    views ``products_with_unknown`` and ``subcategories_with_unknown``.
+
+    NULL subcategory keys name the unknown member there, so unclassified
+    products stay; keys that match no subcategory are not repaired.
+    """
+    products = normalize.default_foreign_keys(read_table(spark, folder, "products"), ["subcategory_key"])
+    subcategories = read_table(spark, folder, "subcategories")
+    ensure_unknown_member(products, "product_key", {"subcategory_key": -1, "product_name": "N/A"}).createOrReplaceTempView("products_with_unknown")
+    ensure_unknown_member(subcategories, "subcategory_key", {"subcategory_name": "N/A"}).createOrReplaceTempView("subcategories_with_unknown")
+    joined = spark.table("products_with_unknown").join(spark.table("subcategories_with_unknown"), "subcategory_key")
+    return joined.select("product_key", "product_name", "subcategory_key", "subcategory_name")
+
+
 def join_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Products joined to subcategories: inner, left and unknown-member counts."""
     products = read_table(spark, folder, "products")
@@ -551,3 +566,15 @@ UNION ALL SELECT 'orphan', 'reseller_orders', 'product_code', CAST(count(*) AS B
   WHERE o.product_code IS NOT NULL
     AND NOT EXISTS (SELECT 1 FROM products p WHERE p.product_code = o.product_code)
 """
+
+PRODUCTS_WITHOUT_NULL_KEYS_SQL = """
+WITH p AS (
+  SELECT product_key, product_name, coalesce(subcategory_key, -1) AS subcategory_key FROM products
+  UNION ALL SELECT -1, 'N/A', -1 WHERE NOT EXISTS (SELECT 1 FROM products WHERE product_key = -1)
+),
+s AS (
+  SELECT subcategory_key, subcategory_name FROM subcategories
+  UNION ALL SELECT -1, 'N/A' WHERE NOT EXISTS (SELECT 1 FROM subcategories WHERE subcategory_key = -1)
+)
+SELECT product_key, product_name, subcategory_key, subcategory_name FROM p JOIN s USING (subcategory_key)
+"""
