@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.sources.storage import run_folder, write_table
+
 from starloom.operators.calendars import number_series
 
 
@@ -68,10 +70,11 @@ def bin_lookup(
 ) -> DataFrame:
     """Label each row through the value table built from the observed values.
 
-    The table has one row per distinct value, far smaller than the rows, so
-    the planner broadcasts it; NULL values find no entry and drop out.
+    The table has one row per distinct value.  It is stored first, so the
+    planner knows its size and sends it to the rows where it fits, instead of
+    shuffling them by value; NULL values find no entry and drop out.
     """
-    table = bin_value_table(df, col, edges, labels, label_col)
+    table = write_table(bin_value_table(df, col, edges, labels, label_col), run_folder(df.sparkSession, "bin_values"))
     return df.join(table, col, "inner")
 
 

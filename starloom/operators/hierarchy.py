@@ -1,14 +1,12 @@
 """Parent-child hierarchies: walking a tree from its roots, leaf flags,
 fixed level columns, ancestor rows and subtree roll-ups.
 
-The walk joins one level at a time: the nodes reached at depth d are joined
-to their children to give depth d + 1, until no new node is reached.  Each
-level is checkpointed to the session's shared folder, so the plan of level
-d + 1 starts from stored rows instead of d joins, and a lost executor only
-costs the current level.  The number of iterations is the depth of the
-tree, not its size, and every iteration is a distributed join.  Nodes that
-never connect to a root (orphans, cycles and everything below them) are
-simply never reached.
+Paths are built by doubling: every node starts with itself and its parent,
+and in each round puts the path of the node it hangs below before its own.
+Path lengths double, so the number of rounds grows with the logarithm of the
+depth.  Each round is one distributed join, checkpointed to the session's
+shared folder, so a lost executor only costs the current round.  Nodes that
+never connect to a root (orphans, cycles and everything below them) drop out.
 """
 
 from __future__ import annotations
@@ -40,48 +38,30 @@ def hierarchy_paths(
     Raises on duplicate node keys and when a path would exceed
     ``max_depth`` levels.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(df.sparkSession)
     check_unique(df, node)
-    nodes = df.select(F.col(node).alias("_n"), F.col(parent).alias("_p"), F.col(label).alias("_l"))
-    frontier = (
-        nodes.where(F.col("_p").isNull())
-        .select(
-            "_n", "_p",
-            F.lit(1).alias("depth"),
-            F.array(F.col("_l")).alias("path"),
-            F.array(F.col("_n")).alias("path_keys"),
-        )
-        .checkpoint(eager=True)
-    )
-    levels = [frontier]
-    depth = 1
-    children = nodes.where(F.col("_p").isNotNull())
-    while True:
-        parents = frontier.select(
-            F.col("_n").alias("_parent"), F.col("path").alias("_pp"), F.col("path_keys").alias("_pk")
-        )
-        frontier = (
-            children.join(parents, F.col("_p") == F.col("_parent"), "inner")
-            .select(
-                "_n", "_p",
-                F.lit(depth + 1).alias("depth"),
-                F.concat(F.col("_pp"), F.array(F.col("_l"))).alias("path"),
-                F.concat(F.col("_pk"), F.array(F.col("_n"))).alias("path_keys"),
-            )
-            .checkpoint(eager=True)
-        )
-        if frontier.isEmpty():
+    fits = F.col("depth") <= max_depth  # longer paths are followed to their end, but not written out
+    state = df.select(
+        F.col(node).alias("_n"), F.col(parent).alias("_p"), F.col(parent).alias("_up"), F.lit(1).cast("bigint").alias("depth"),
+        F.array(label).alias("path"), F.array(node).alias("path_keys"),
+    ).checkpoint()
+    hanging = F.col("_up").isNotNull()
+    for _ in range(state.count().bit_length() + 1):  # what still hangs after that hangs below a cycle
+        if state.where(hanging).isEmpty():
             break
-        depth += 1
-        if depth > max_depth:
-            raise ValueError(f"hierarchy deeper than {max_depth} levels")
-        levels.append(frontier)
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
-    return out.select(
-        F.col("_n").alias(node), F.col("_p").alias(parent), "depth", "path", "path_keys"
+        above = state.select(F.col("_n").alias("_up"), F.col("_up").alias("_next"), *[F.col(c).alias(f"_{c}") for c in ("depth", "path", "path_keys")])
+        longer = state.where(hanging).join(above, "_up").select(
+            "_n", "_p", F.col("_next").alias("_up"), (F.col("depth") + F.col("_depth")).alias("depth"),
+            *[F.concat(f"_{c}", c).alias(c) for c in ("path", "path_keys")],
+        )
+        longer = longer.withColumns({c: F.when(fits, F.col(c)) for c in ("path", "path_keys")})
+        repeats = F.size(F.array_distinct("path_keys")) < F.col("depth")  # a cycle
+        state = state.where(~hanging).unionByName(longer.where(~F.coalesce(fits & repeats, F.lit(False)))).checkpoint()
+    reached = state.where(~hanging)
+    if not reached.where(~fits).isEmpty():
+        raise ValueError(f"hierarchy deeper than {max_depth} levels")
+    return reached.select(
+        F.col("_n").alias(node), F.col("_p").alias(parent), F.col("depth").cast("int").alias("depth"), "path", "path_keys"
     )
 
 

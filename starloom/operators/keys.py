@@ -133,8 +133,8 @@ def ensure_unknown_member(dim: DataFrame, key: str, values: Mapping[str, object]
     types = {f.name: f.dataType for f in dim.schema.fields}
     given = {**values, key: key_value}
     member = dim.sparkSession.range(1).select(*[F.lit(given.get(c)).cast(types[c]).alias(c) for c in dim.columns])
-    held = dim.where(F.col(key) == key_value).select(key)
-    return dim.unionByName(member.join(held, key, "left_anti").select(*dim.columns))
+    held = dim.where(F.col(key) == key_value).select(F.count("*")).scalar()
+    return dim.unionByName(member.where(held == 0))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

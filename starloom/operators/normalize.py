@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +79,8 @@ def build_fact(
     NULL member is never referenced) and so does a value missing from the
     dimension.  Every flat row is kept, repeated rows included.
     """
-    fact = flat
+    used = [*(spec.column for spec in specs), *([date_col] if date_col else []), *measures]
+    fact = flat.select(*dict.fromkeys(used))  # NULL keys are spread by a hash of all columns
     for spec in specs:
         dim = dims[spec.column].where(F.col(spec.key) != -1)
         fact = resolve_key(fact, dim, {spec.column: spec.column}, spec.key, default=-1)
@@ -137,11 +139,14 @@ def fact_at_key_grain(
     sums: Sequence[str],
     row_id: str = "row_id",
 ) -> DataFrame:
-    """Resolve each row's member key (misses pool under -1), sum ``sums`` per
-    key and number the result rows 1.. in key order."""
+    """Sum ``sums`` per member key (misses pool under -1) and number the result
+    rows 1.. in key order.  Rows are summed per natural key first, so the
+    dimension is joined to one row for each."""
     members = dim.where(F.col(key) != -1)
-    resolved = resolve_key(flat.select(natural, *sums), members, {natural: natural}, key, default=-1)
-    summed = resolved.groupBy(key).agg(*[F.sum(c).alias(c) for c in sums])
+    per_name = flat.groupBy(natural).agg(*[F.sum(c).alias(c) for c in sums])
+    kinds = {c: per_name.schema[c].dataType for c in sums}
+    resolved = resolve_key(per_name, members, {natural: natural}, key, default=-1)
+    summed = resolved.groupBy(key).agg(*[F.sum(c).cast(kinds[c]).alias(c) for c in sums])
     return number_rows(summed, [key], row_id).select(row_id, key, *sums)
 
 
@@ -259,40 +264,53 @@ def join_coverage(child: DataFrame, parent: DataFrame, fk: str, pk: str) -> Data
     )
 
 
-def count_duplicate_keys(df: DataFrame, col: str) -> DataFrame:
-    """One row: rows minus distinct non-NULL values of a primary key column."""
-    return df.agg(
-        (F.count(F.lit(1)) - F.count_distinct(col)).cast("bigint").alias("violations")
-    )
-
+@dataclass(frozen=True)
+class Constraint:
+    """A rule on a table's column: ``duplicate_key``, ``null_key``, or ``orphan``
+    for keys that the ``parent`` (table, column) must hold."""
 
-def count_null_keys(df: DataFrame, col: str) -> DataFrame:
-    """One row: NULL count of a mandatory key column."""
-    return df.agg(F.count(F.when(F.col(col).isNull(), 1)).cast("bigint").alias("violations"))
+    check: str
+    table: str
+    column: str
+    parent: tuple[str, str] | None = None
 
 
-def count_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """One row: child rows whose non-NULL key has no parent.
+def constraint_report(tables: Mapping[str, DataFrame], constraints: Sequence[Constraint]) -> DataFrame:
+    """check_name, table_name, column_name and the number of violations of every constraint.
 
-    The child is first reduced to one row per key with its row count, so a
-    hot key costs one row in the anti join, not millions.
+    Violations are a primary key's rows beyond one per value, the rows whose
+    mandatory key is NULL, and the rows whose key the parent doesn't hold.
+    Each table is read once: a row gives its key for every constraint it takes
+    part in, on the child's or the parent's side, and all constraints are
+    counted per key in one shuffle.  Equal keys combine before it, so a hot key
+    costs one row per task.  Keys compare as text.
     """
-    keys = child.where(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("_k")).agg(
-        F.count(F.lit(1)).alias("_n")
+
+    def sides(table: str) -> list[Column]:
+        found = []
+        for number, c in enumerate(constraints):
+            if c.table == table:
+                found.append((number, c.column, 1, 0))
+            if c.parent and c.parent[0] == table:
+                found.append((number, c.parent[1], 0, 1))
+        return [
+            F.struct(F.lit(number).alias("number"), F.col(column).cast("string").alias("key"), F.lit(rows).alias("rows"), F.lit(held).alias("held"))
+            for number, column, rows, held in found
+        ]
+
+    stacked = reduce(DataFrame.unionByName, [df.select(F.inline(F.array(*sides(name)))) for name, df in tables.items() if sides(name)])
+    keys = stacked.groupBy("number", "key").agg(F.sum("rows").alias("rows"), F.max("held").alias("held"))
+    listed = tables[constraints[0].table].sparkSession.createDataFrame(
+        [(i, c.check, c.table, c.column) for i, c in enumerate(constraints)], "number int, check_name string, table_name string, column_name string"
     )
-    parents = parent.select(F.col(pk).alias("_k")).where(F.col("_k").isNotNull())
-    return keys.join(parents, "_k", "left_anti").agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations")
+    has_key = F.col("key").isNotNull()
+    is_a = lambda check: F.col("number").isin([i for i, c in enumerate(constraints) if c.check == check])
+    violations = (
+        F.when(is_a("duplicate_key"), F.col("rows") - has_key.cast("int"))
+        .when(is_a("null_key"), F.when(~has_key, F.col("rows")))
+        .otherwise(F.when(has_key & (F.col("held") == 0), F.col("rows")))
+    )
+    counts = keys.groupBy("number").agg(F.sum(violations).alias("n"))
+    return listed.join(counts, "number", "left").select(
+        "check_name", "table_name", "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("violations")
     )
-
-
-def reference_report(checks: Sequence[tuple[str, str, str, DataFrame]]) -> DataFrame:
-    """Union of one-row check results labelled (check, table, column)."""
-    out = None
-    for check, table, column, result in checks:
-        r = result.select(
-            F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"), "violations",
-        )
-        out = r if out is None else out.unionByName(r)
-    return out

@@ -45,22 +45,26 @@ def profile_cardinality(df: DataFrame, cols: Sequence[str] | None = None) -> Dat
 
 
 def profile_cardinality_approx(
-    df: DataFrame, cols: Sequence[str] | None = None, lg_config_k: int = 14
+    df: DataFrame, cols: Sequence[str] | None = None, lg_config_k: int = 14, groups: int = 64
 ) -> DataFrame:
     """Per column: exact row count and a HyperLogLog distinct estimate.
 
     One pass with mergeable sketches: each task builds one sketch per column
     and only the sketches are shuffled, so the cost does not grow with the
-    cardinality.  With ``lg_config_k`` = 14 the relative standard error is
+    cardinality.  Tasks' sketches are merged in ``groups`` first and then once
+    more, so no task reads those of every scan task.  With ``lg_config_k`` = 14 the relative standard error is
     about 0.8 %.  Values are sketched through their text form, which keeps
     distinct values distinct; an all-NULL column estimates exactly 0.
     """
     cols = list(cols or df.columns)
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), lg_config_k)).alias(f"_d{i}")
-        for i, c in enumerate(cols)
-    ]
-    one = df.agg(*aggs)
+    merged = df.groupBy(F.pmod(F.spark_partition_id(), F.lit(groups)).alias("_group")).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.hll_sketch_agg(F.col(c).cast("string"), lg_config_k).alias(f"_s{i}") for i, c in enumerate(cols)],
+    )
+    one = merged.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("_rows"),
+        *[F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(f"_s{i}")), F.lit(0)).alias(f"_d{i}") for i in range(len(cols))],
+    )
     pairs = F.explode(
         F.array(
             *[
@@ -81,7 +85,8 @@ def profile_frequency(df: DataFrame, col: str) -> DataFrame:
     The rank is computed from the histogram of counts (how many values have
     each count) instead of a window over all values in one task.  Distinct
     counts that sum to n rows number at most about sqrt(2n), so the
-    histogram's running sum stays small however many values there are.
+    histogram's running sum stays small however many values there are, and it
+    can be sent to every task.
     """
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("row_count"))
     histogram = counts.groupBy("row_count").agg(F.count(F.lit(1)).alias("_values"))
@@ -99,7 +104,7 @@ def profile_frequency(df: DataFrame, col: str) -> DataFrame:
         .cast("int")
         .alias("frequency_rank"),
     )
-    return counts.join(ranks, "row_count").select(col, "row_count", "frequency_rank")
+    return counts.join(F.broadcast(ranks), "row_count").select(col, "row_count", "frequency_rank")
 
 
 def profile_date_range(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.operators import denormalize, normalize
 from starloom.operators.denormalize import Level
 from starloom.operators.keys import ensure_unknown_member, hot_key_hashes, number_rows
-from starloom.operators.normalize import DimensionSpec
+from starloom.operators.normalize import Constraint, DimensionSpec
 from starloom.plans.common import current_products, order_lines
 from starloom.sources.storage import run_folder, write_table
 from starloom.sources.tables import FINANCIALS_SCHEMA, load_typed, read_table
@@ -298,34 +298,28 @@ def join_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return normalize.join_coverage(products, subs, "subcategory_key", "subcategory_key")
 
 
+CONSTRAINTS = [
+    Constraint("duplicate_key", "products", "product_key"),
+    Constraint("duplicate_key", "subcategories", "subcategory_key"),
+    Constraint("duplicate_key", "categories", "category_key"),
+    Constraint("duplicate_key", "employees", "employee_key"),
+    Constraint("null_key", "reseller_orders", "product_code"),
+    Constraint("null_key", "reseller_orders", "employee_key"),
+    Constraint("null_key", "products", "subcategory_key"),
+    Constraint("null_key", "subcategories", "category_key"),
+    Constraint("orphan", "products", "subcategory_key", ("subcategories", "subcategory_key")),
+    Constraint("orphan", "subcategories", "category_key", ("categories", "category_key")),
+    Constraint("orphan", "employees", "parent_employee_key", ("employees", "employee_key")),
+    Constraint("orphan", "reseller_orders", "employee_key", ("employees", "employee_key")),
+    Constraint("orphan", "reseller_orders", "product_code", ("products", "product_code")),
+]
+
+
 def reference_check_report(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicate keys, NULL mandatory keys and orphans across the product
     chain, the employee tree and the order lines."""
-    t = {n: read_table(spark, folder, n) for n in
-         ["reseller_orders", "products", "subcategories", "categories", "employees"]}
-    checks = [
-        ("duplicate_key", "products", "product_key", normalize.count_duplicate_keys(t["products"], "product_key")),
-        ("duplicate_key", "subcategories", "subcategory_key",
-         normalize.count_duplicate_keys(t["subcategories"], "subcategory_key")),
-        ("duplicate_key", "categories", "category_key",
-         normalize.count_duplicate_keys(t["categories"], "category_key")),
-        ("duplicate_key", "employees", "employee_key", normalize.count_duplicate_keys(t["employees"], "employee_key")),
-        ("null_key", "reseller_orders", "product_code", normalize.count_null_keys(t["reseller_orders"], "product_code")),
-        ("null_key", "reseller_orders", "employee_key", normalize.count_null_keys(t["reseller_orders"], "employee_key")),
-        ("null_key", "products", "subcategory_key", normalize.count_null_keys(t["products"], "subcategory_key")),
-        ("null_key", "subcategories", "category_key", normalize.count_null_keys(t["subcategories"], "category_key")),
-        ("orphan", "products", "subcategory_key",
-         normalize.count_orphans(t["products"], "subcategory_key", t["subcategories"], "subcategory_key")),
-        ("orphan", "subcategories", "category_key",
-         normalize.count_orphans(t["subcategories"], "category_key", t["categories"], "category_key")),
-        ("orphan", "employees", "parent_employee_key",
-         normalize.count_orphans(t["employees"], "parent_employee_key", t["employees"], "employee_key")),
-        ("orphan", "reseller_orders", "employee_key",
-         normalize.count_orphans(t["reseller_orders"], "employee_key", t["employees"], "employee_key")),
-        ("orphan", "reseller_orders", "product_code",
-         normalize.count_orphans(t["reseller_orders"], "product_code", t["products"], "product_code")),
-    ]
-    return normalize.reference_report(checks)
+    tables = {n: read_table(spark, folder, n) for n in ["reseller_orders", "products", "subcategories", "categories", "employees"]}
+    return normalize.constraint_report(tables, CONSTRAINTS)
 
 
 STAR_FACT_SQL = """

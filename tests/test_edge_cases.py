@@ -365,3 +365,31 @@ def test_empty_partitions_have_a_total(spark):
 
     df = spark.createDataFrame([(2, 5)], "partition_number int, sales_amount int")
     assert [(r[0], r[1]) for r in sorted(_totals(df).collect())] == [(1, 0), (2, 1), (3, 0), (4, 0)]
+
+
+def test_paths_of_deep_trees_take_few_rounds(spark):
+    chain = [(i, i - 1 if i > 1 else None, str(i)) for i in range(1, 101)]
+    cycles = [(200, 202, "a"), (201, 200, "b"), (202, 201, "c"), (203, 202, "below a cycle"), (300, 999, "orphan"), (301, 300, "below it"), (400, 400, "itself")]
+    df = spark.createDataFrame(chain + cycles, "id int, parent int, label string")
+    rounds = []
+    stored = type(df).checkpoint
+    type(df).checkpoint = lambda self, *a, **k: rounds.append(1) or stored(self, *a, **k)
+    try:
+        paths = hierarchy.hierarchy_paths(df, "id", "parent", "label").collect()
+    finally:
+        type(df).checkpoint = stored
+    assert {r["id"]: r["path_keys"] for r in paths} == {i: list(range(1, i + 1)) for i in range(1, 101)}
+    assert len(rounds) <= 9
+
+
+def test_constraints_count_rows_of_every_kind(spark):
+    parents = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k int")
+    children = spark.createDataFrame([(1, 1), (2, 3), (3, 3), (4, None)], "id int, k int")
+    rules = [
+        normalize.Constraint("duplicate_key", "parents", "k"), normalize.Constraint("null_key", "children", "k"),
+        normalize.Constraint("orphan", "children", "k", ("parents", "k")), normalize.Constraint("duplicate_key", "children", "id"),
+    ]
+    found = normalize.constraint_report({"parents": parents, "children": children}, rules)
+    assert {tuple(r)[:3]: r["violations"] for r in found.collect()} == {
+        ("duplicate_key", "parents", "k"): 2, ("null_key", "children", "k"): 1, ("orphan", "children", "k"): 2, ("duplicate_key", "children", "id"): 0,
+    }
