@@ -7,19 +7,26 @@ from pyspark.sql import functions as F
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """node and component (its smallest node) for every node in the columns a and b of ``links``.
+    """node and component for every node in the columns a and b of ``links``.
 
-    In each round every node takes the smallest label among its neighbours
-    and then that label's own label, so chains shorten quickly.  Rounds are
-    checkpointed; they end when no label changes.
+    A component is named by one of its nodes.  In each round every node joins
+    the first of its neighbours and itself in a random order, and the links are
+    drawn between the nodes joined to, once each.  Links inside a group vanish,
+    so each round leaves a fraction of the nodes.  The rounds' choices are then
+    followed from the last one back.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node").checkpoint()
-    while True:
-        near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near"))
-        best = labels.join(near, "node").select("node", "label", F.least("label", "near").alias("best"))
-        jump = labels.select(F.col("node").alias("best"), F.col("label").alias("jump"))
-        after = best.join(jump, "best", "left").select("node", "label", F.least("best", "jump").alias("new")).checkpoint()
-        labels = after.select("node", F.col("new").alias("label"))
-        if after.where("new <> label").isEmpty():
-            return labels.withColumnRenamed("label", "component")
+    ordered = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+    links = links.select(*ordered("a", "b")).where("a <> b").distinct().checkpoint()
+    rounds = []
+    while not links.isEmpty() or not rounds:
+        both = links.union(links.select("b", "a"))
+        place = lambda c: F.struct(F.xxhash64(c), F.col(c).alias("up"))
+        up = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min(place("b")), F.min(place("a")))["up"].alias("up")).checkpoint()
+        rounds.append(up)
+        one, two = (up.select(F.col("node").alias(c), F.col("up").alias(f"up_{c}")) for c in "ab")
+        links = links.join(one, "a").join(two, "b").select(*ordered("up_a", "up_b")).where("a <> b").distinct().checkpoint()
+    found = rounds.pop().withColumnRenamed("up", "component")
+    while rounds:
+        after = found.select(F.col("node").alias("up"), "component")
+        found = rounds.pop().join(after, "up", "left").select("node", F.coalesce("component", "up").alias("component")).checkpoint()
+    return found

@@ -6,6 +6,7 @@ import hashlib
 import math
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ def radius_for(similarity: float, run: int = 5) -> int:
 
 
 RADIUS = radius_for(SIMILARITY)
-FLIPS = 2
+MOST_FLIPS = 3  # changed bits per block that a search looks up at most
 
 _SIGNS = (np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64) * 2 - 1).reshape(256, 8)
 
@@ -152,21 +153,40 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     return inner.unionByName(tails.select("doc_id", "text", "following").mapInArrow(join_ends, f"doc_id {kind}, {_RESULT}"))
 
 
-def block_keys(fingerprint: Column, radius: int = RADIUS, flips: int = 0) -> Column:
-    """Keys of the block tables, each with up to ``flips`` bits of its block changed.
+def block_cuts(radius: int, flips: int) -> list[tuple[int, int]]:
+    """Hex digits at which the blocks begin and end: so many blocks that two fingerprints
+    within ``radius`` bits differ in at most ``flips`` bits of one of them."""
+    blocks, digits = radius // (flips + 1) + 1, BITS // 4
+    cuts = [round(i * digits / blocks) for i in range(blocks + 1)]
+    return list(zip(cuts, cuts[1:]))
+
+
+def best_flips(prints: int, radius: int = RADIUS) -> int:
+    """How many changed bits to look up in a collection of ``prints`` fingerprints.
 
-    There are so many blocks that two fingerprints within ``radius`` bits
-    differ in at most FLIPS bits of one of them.  So one side is stored by its
-    blocks as they are, and the other looks up all keys that near.
+    Fewer blocks are wider, so fewer fingerprints share one by chance, but
+    have more keys near them.  The least sum of keys and chance matches wins, so
+    keys get wider as the collection grows.
     """
-    blocks, digits = radius // (FLIPS + 1) + 1, BITS // 4
-    cuts = [round(i * digits / blocks) for i in range(blocks + 1)]
-    keys = []
-    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-        masks = [sum(1 << bit for bit in some) for n in range(flips + 1) for some in combinations(range(4 * (b - a)), n)]
+
+    def cost(flips: int) -> float:
+        widths = [4 * (b - a) for a, b in block_cuts(radius, flips)]
+        return sum(sum(comb(w, n) for n in range(flips + 1)) * (1 + prints / 2**w) for w in widths)
+
+    return min(range(min(radius, MOST_FLIPS) + 1), key=cost)
+
+
+def block_keys(fingerprint: Column, radius: int, flips: int, near: bool = False) -> Column:
+    """Keys of the block tables: a fingerprint's blocks or, if ``near``, all blocks up to ``flips`` bits away.
+
+    One side of a search is stored by its blocks as they are, and the other looks up all keys that near.
+    """
+    cuts, keys = block_cuts(radius, flips), []
+    for i, (a, b) in enumerate(cuts):
+        masks = [sum(1 << bit for bit in some) for n in range(near * flips + 1) for some in combinations(range(4 * (b - a)), n)]
         block = F.conv(F.substring(fingerprint, a + 1, b - a), 16, 10).cast("long")
         own = F.transform(F.lit(masks).cast("array<bigint>"), lambda mask: block.bitwiseXOR(mask))
-        keys.append(F.transform(own, lambda value: value * blocks + i))
+        keys.append(F.transform(own, lambda value: value * len(cuts) + i))
     return F.flatten(F.array(*keys))
 
 
@@ -174,16 +194,24 @@ def near_counts(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) ->
     """How many rows of ``prints`` lie within ``radius`` bits of each distinct
     fingerprint in ``queries``; returns fingerprint and n_near.
 
-    Equal fingerprints are counted once and weighted, so copies cost nothing.
+    Every row within the radius is found.  Equal fingerprints are counted once
+    and weighted, so copies cost nothing; rows without a fingerprint count for
+    nobody, and other columns are not read.
     """
-    half = lambda name, i: F.conv(F.substring(name, 16 * i + 1, 16), 16, -10).cast("long")
-    stored = prints.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("copies"))
-    stored = stored.select("copies", F.col("fingerprint").alias("found"), F.explode(block_keys(F.col("fingerprint"), radius)).alias("key"))
-    asked = queries.select("fingerprint").distinct()
-    asked = asked.select("fingerprint", F.explode(block_keys(F.col("fingerprint"), radius, FLIPS)).alias("key"))
-    differ = sum(F.bit_count(half("fingerprint", i).bitwiseXOR(half("found", i))) for i in range(BITS // 64))
-    near = asked.join(stored, "key").where(differ <= radius).select("fingerprint", "found", "copies").distinct()
-    return near.groupBy("fingerprint").agg(F.sum("copies").alias("n_near"))
+    halves = range(BITS // 64)
+    half = lambda i: F.conv(F.substring("fingerprint", 16 * i + 1, 16), 16, -10).cast("long")
+    stored = prints.where("fingerprint IS NOT NULL").groupBy("fingerprint").agg(F.count(F.lit(1)).alias("copies"))
+    flips = best_flips(prints.count(), radius)
+    own, near = (block_keys(F.col("fingerprint"), radius, flips, near) for near in (False, True))
+    stored = stored.select("copies", *[half(i).alias(f"found_{i}") for i in halves], F.explode(own).alias("key"))
+    names = queries.where("fingerprint IS NOT NULL").select("fingerprint", *[half(i).alias(f"asked_{i}") for i in halves]).distinct()
+    asked = names.select(*[f"asked_{i}" for i in halves], F.explode(near).alias("key"))
+    differ = sum(F.bit_count(F.col(f"asked_{i}").bitwiseXOR(F.col(f"found_{i}"))) for i in halves)
+    # keys compress so well that they would look small enough to send to every task
+    found = asked.hint("merge").join(stored, "key").where(differ <= radius).drop("key").distinct()
+    return found.groupBy(*[f"asked_{i}" for i in halves]).agg(F.sum("copies").alias("n_near")).join(
+        names, [f"asked_{i}" for i in halves]
+    ).select("fingerprint", "n_near")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

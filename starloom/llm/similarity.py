@@ -173,7 +173,7 @@ def verify(pairs: DataFrame, maps: DataFrame, bodies: DataFrame, percent: int) -
     used = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     if pairs.count() <= SMALL_LIST // 2:
         used = F.broadcast(used)
-    bodies = bodies.join(used, "set_id", "left_semi")
+    bodies = bodies.join(used, "set_id", "left_semi").dropDuplicates(["set_id"]).checkpoint()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def codes(body: pa.Scalar) -> np.ndarray:
@@ -198,9 +198,9 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) ->
     """doc_id, n_shingles and component_id (the smallest doc_id that links reach) of every document.
 
     Documents with equal sets are one set from the start.  Sets with a common
-    key are first compared with the smallest set of that key only, and of those
-    sets with the HUBS that share most keys, which joins most of a large group
-    through few comparisons.  Then all pairs with
+    key are first compared with one set of that key only, the one whose keys
+    most others have, and of those sets with the HUBS that share most keys.  Most
+    of a large group is joined through these few comparisons.  Then all pairs with
     a common key that are still apart are compared.  Before whole sets are
     read, the number of bits in which two parity maps differ, which never
     exceeds the number of n-grams in which the sets differ, rules pairs out:
@@ -217,26 +217,25 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) ->
     keyed = described.where("size(keys) > 0").dropDuplicates(["set_id"])
     along = Window.partitionBy("key")
     lists = (
-        keyed.select("set_id", "n", F.explode("keys").alias("key"))
-        .select("*", F.min("set_id").over(along).alias("hub"), F.max("set_id").over(along).alias("most"))
-        .where("hub <> most")
-        .select("key", "set_id", "hub")
+        keyed.select("set_id", F.explode("keys").alias("key"))
+        .select("*", F.count("*").over(along).alias("sets"))  # a set has a key once
+        .where("sets > 1")
         .checkpoint()
     )
-    maps = keyed.select("set_id", "n", "parity")
-    wide = keyed.select("set_id", "n", "wide")
-    used = lists.select("set_id").distinct()
-    bodies = set_bodies(docs, size).join(used, "set_id").dropDuplicates(["set_id"]).checkpoint()
+    maps, wide, bodies = keyed.select("set_id", "n", "parity"), keyed.select("set_id", "n", "wide"), set_bodies(docs, size)
     differ = " + ".join(f"bit_count(p[{i}] ^ q[{i}])" for i in range(MAPS))
     # |A and B| >= percent / (100 + percent) * (|A| + |B|) bounds the n-grams that are in one set only
     close = F.expr(f"({differ}) * {100 + percent} <= (n + m) * {100 - percent} AND least(n, m) * 100 >= greatest(n, m) * {percent}")
     p = maps.select(F.col("set_id").alias("a"), "n", F.col("parity").alias("p"))
     q = maps.select(F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("parity").alias("q"))
 
-    common = lists.where("set_id <> hub").groupBy(F.col("set_id").alias("a"), "hub").agg(F.count("*").alias("keys"))
+    # the set whose keys most others have is the likeliest to link to all of them
+    known = lists.groupBy("set_id").agg(F.struct(F.sum("sets").alias("known"), "set_id").alias("hub"))
+    hubs = lists.join(known, "set_id").groupBy("key").agg(F.max("hub")["set_id"].alias("hub"))
+    common = lists.join(hubs, "key").where("set_id <> hub").groupBy(F.col("set_id").alias("a"), "hub").agg(F.count("*").alias("keys"))
     hubs = common.groupBy("a").agg(F.sort_array(F.collect_list(F.struct("keys", "hub")), asc=False).alias("hubs"))  # a set's keys
     hubs = hubs.select("a", F.explode(F.slice("hubs.hub", 1, HUBS)).alias("b"))
-    links = verify(hubs.join(p, "a").join(q, "b").where(close).select("a", "b"), wide, bodies, percent).checkpoint()
+    links = verify(hubs.join(p, "a").join(q, "b").where(close).select("a", "b"), wide, bodies, percent)
     groups = connected_components(links)
     part = F.coalesce("component", "set_id").alias("part")
     apart = (
@@ -250,8 +249,13 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) ->
     one = apart.select("key", F.col("set_id").alias("a"), F.col("part").alias("c"), "n", F.col("parity").alias("p"))
     two = apart.select(F.col("key").alias("same"), F.col("set_id").alias("b"), F.col("part").alias("d"), F.col("n").alias("m"), F.col("parity").alias("q"))
     across = one.join(two, (F.col("key") == F.col("same")) & (F.col("a") < F.col("b")) & (F.col("c") != F.col("d")) & close)
-    links = links.union(verify(across.select("a", "b").distinct(), wide, bodies, percent))
-    groups = connected_components(links).withColumnRenamed("node", "set_id")
+    found = verify(across.select("a", "b").distinct(), wide, bodies, percent)
+    group_of = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"part_{c}"))
+    between = found.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")  # the groups found before stand for their sets
+    merged = connected_components(between.select(F.coalesce("part_a", "a").alias("a"), F.coalesce("part_b", "b").alias("b")))
+    merged = merged.select(F.col("node").alias("part"), F.col("component").alias("merged"))
+    groups = sets.select("set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", part)
+    groups = groups.join(merged, "part", "left").select("set_id", F.coalesce("merged", "part").alias("component"))
 
     named = sets.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))

@@ -29,7 +29,7 @@ import tiktoken
 from starloom.llm.words import _BYTE_VALUES, _BYTES, chunks, range_hashes
 
 CACHED = 400_000
-SLOTS = 1 << 22
+SLOTS = 1 << 20
 
 _LETTER, _NUMBER, _SPACE, _OTHER = range(4)
 
@@ -260,12 +260,13 @@ class LibraryEncoder(Encoder):
     """
 
     def __init__(self, text: str):
-        own = Vocabulary(text)
-        super().__init__(json.loads(text))
-        made = [i for _, i in own.merges.values()]
-        if made != sorted(made) or (made and made[0] < max(own.byte_ids)):
+        spec = json.loads(text)
+        super().__init__(spec)
+        letters, ids = _byte_letters(), spec["model"]["vocab"]
+        made = [ids["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in spec["model"]["merges"]]
+        if made != sorted(made) or (made and made[0] < max(ids[letter] for letter in letters)):
             raise ValueError("the vocabulary's ids don't follow the order of its merges")
-        ranks = {b: i for i, b in enumerate(own.bytes_of) if b and b not in own.special}
+        ranks = {bytes(letters[c] for c in token): i for token, i in ids.items() if token.encode() not in self.special}
         self.library = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
 
     def new_ids(self, piece: bytes) -> list[int]:
