@@ -8,7 +8,7 @@ equal phrases.  That allows three steps, each of which moves only what is left:
    of fixed size marks the others; where it is too small for a collection it
    rules out less, and the result stays the same.
 2. *Confirmed windows.*  The windows left are counted by hash.  Those found
-   twice or more, with the phrases they name, are dealt to shards.
+   twice or more, and the phrases that windows name, are dealt to shards.
 3. *Automata.*  Each shard compiles its phrases into an Aho-Corasick automaton
    with one letter per word.  The documents' stretches around repeated phrases
    stream through the automaton of their shard, and confirmed windows around
@@ -83,6 +83,10 @@ class Repeated:
         part = (mix(named) % np.uint64(self.parts)).astype(np.int64)
         return block // self.blocks * self.parts + part, self.tasks[block]
 
+    def tasks_of(self, shard: int) -> int:
+        """The number of tasks that repeat a shard."""
+        return int(self.tasks[shard // self.parts * self.blocks])
+
 
 def repeated_phrases(docs: DataFrame, window: int) -> Repeated:
     """The phrases that windows name in more than one place."""
@@ -156,7 +160,12 @@ def phrase_letters(part: Words, first: np.ndarray, named: np.ndarray, window: in
 
 
 def confirmed_windows(docs: DataFrame, window: int, shared) -> DataFrame:
-    """Windows found twice or more, with the phrase they name (``p`` and ``q``, its letters) and its shard."""
+    """Windows found twice or more and, in rows of their own, the phrases that
+    windows name (``p`` and ``q``, their letters), both with their shard.
+
+    There are many more windows than phrases, so a window is moved and counted
+    as no more than its hash and shard.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated = shared.value
@@ -167,45 +176,47 @@ def confirmed_windows(docs: DataFrame, window: int, shared) -> DataFrame:
                 if not len(likely):
                     continue
                 found, first, counts = np.unique(hashes[likely], return_index=True, return_counts=True)
-                first = likely[first]
-                shard, tasks = repeated.shard(named[first])
-                runs = run_starts(part, at, named)
-                run_of = np.searchsorted(runs, first, side="right") - 1
-                own, which = np.unique(run_of, return_inverse=True)
-                phrase = phrase_letters(part, at[runs[own]], named[runs[own]], window).view(np.int64)[which]
-                columns = [found.view(np.int64), phrase[:, 0], phrase[:, 1], shard, tasks, counts]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["window", "p", "q", "shard", "tasks", "n"])
+                own, place = np.unique(named[likely], return_index=True)
+                phrase = phrase_letters(part, at[likely[place]], own, window).view(np.int64)
+                columns = [
+                    pa.concat_arrays([pa.array(found.view(np.int64)), pa.nulls(len(own), pa.int64())]),
+                    *(pa.concat_arrays([pa.nulls(len(found), pa.int64()), pa.array(phrase[:, i])]) for i in (0, 1)),
+                    pa.array(np.concatenate([repeated.shard(x)[0] for x in (named[likely[first]], own)])),
+                    pa.array(np.append(counts, np.zeros(len(own), dtype=np.int64))),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["window", "p", "q", "shard", "n"])
 
-    rows = docs.select("text").mapInArrow(run, "window bigint, p bigint, q bigint, shard bigint, tasks bigint, n bigint")
-    same = [F.first(c).alias(c) for c in ("p", "q", "shard", "tasks")]
-    return rows.groupBy("window").agg(F.sum("n").alias("n"), *same).where("n > 1").drop("n")
+    rows = docs.select("text").mapInArrow(run, "window bigint, p bigint, q bigint, shard bigint, n bigint")
+    return rows.groupBy("window", "p", "q", "shard").agg(F.sum("n").alias("n")).where("n > 1 OR window IS NULL").drop("n")
 
 
 STRETCH = "shard bigint, task bigint, key bigint, start int, letters binary, windows binary"
 
 
-def shard_contents(confirmed: DataFrame) -> DataFrame:
+def shard_contents(confirmed: DataFrame, shared) -> DataFrame:
     """The phrases and windows of each shard, for every task that repeats it; ``key`` is NULL."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            window, p, q, shard, tasks = (c.to_numpy() for c in batch.columns)
+            is_window = np.asarray(batch.column(0).is_valid())
+            window, p, q, shard = (c.fill_null(0).to_numpy() for c in batch.columns)
             order = np.argsort(shard, kind="stable")
             for own in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
                 if len(own):
-                    n = int(tasks[own[0]])
-                    phrases = np.unique(np.stack([p[own], q[own]], axis=1), axis=0).tobytes()
+                    n = shared.value.tasks_of(int(shard[own[0]]))
+                    named, own_windows = own[~is_window[own]], window[own[is_window[own]]].tobytes()
+                    phrases = np.stack([p[named], q[named]], axis=1).tobytes()
                     for lo in range(0, n, 100):
                         some = np.arange(lo, min(n, lo + 100))
                         yield pa.RecordBatch.from_arrays(
                             [
                                 pa.array(np.full(len(some), shard[own[0]])), pa.array(some), pa.nulls(len(some), pa.int64()), pa.nulls(len(some), pa.int32()),
-                                pa.array([phrases] * len(some), pa.binary()), pa.array([window[own].tobytes()] * len(some), pa.binary()),
+                                pa.array([phrases] * len(some), pa.binary()), pa.array([own_windows] * len(some), pa.binary()),
                             ],
                             names=["shard", "task", "key", "start", "letters", "windows"],
                         )
 
-    return confirmed.select("window", "p", "q", "shard", "tasks").mapInArrow(run, STRETCH)
+    return confirmed.select("window", "p", "q", "shard").mapInArrow(run, STRETCH)
 
 
 def stretches(docs: DataFrame, window: int, shared) -> DataFrame:
@@ -314,7 +325,7 @@ def recurring_spans(docs: DataFrame, window: int) -> DataFrame:
                 span = (start[new] << 32) + start[last] + window
                 yield pa.RecordBatch.from_arrays([pa.array(part.column(2).to_numpy(zero_copy_only=False)[row[new]].astype(np.int64)), pa.array(span)], names=["key", "span"])
 
-    rows = shard_contents(confirmed_windows(docs, window, shared)).union(stretches(docs, window, shared))
+    rows = shard_contents(confirmed_windows(docs, window, shared), shared).union(stretches(docs, window, shared))
     dealt = rows.repartition("shard", "task").sortWithinPartitions("shard", "task", F.col("key").isNotNull())
     return dealt.mapInArrow(run, "key bigint, span bigint")
 
@@ -328,7 +339,7 @@ def without_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     A NULL or empty text has no words; repeated rows recur in each other.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("key"), "text")  # keeps the caller's columns apart
     names = [*docs.columns, "n_words", "n_removed", "kept_text"]
     spans = recurring_spans(keyed, window).groupBy("key").agg(F.collect_set("span").alias("spans"))  # those of one text
 
@@ -353,7 +364,7 @@ def without_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 columns = [*part.columns[:-1], pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    rows = keyed.join(spans, "key", "left").select(*docs.columns, "spans")
+    rows = keyed.join(spans, "key", "left").select(*[F.col("row")[c].alias(c) for c in docs.columns], "spans")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return rows.mapInArrow(run, f"{fields}, n_words bigint, n_removed bigint, kept_text string")
 

@@ -117,7 +117,7 @@ def test_passages_equal_brute_force(docs, texts, monkeypatch, phrases_in_a_shard
     found = by_id(passages.without_passages(docs))
     for i, words in split.items():
         assert found[i]["kept_text"].encode() == b" ".join(w for k, w in enumerate(words) if (i, k) not in covered)
-    assert found[9]["n_removed"] == 40 and found[9]["label"] == "clash"
+    assert found[9]["n_removed"] == 40 and found[9]["label"] == "clash" and found[9]["key"] == 0
     assert found[14]["n_removed"] == 70 and found[15]["n_removed"] >= 160
 
 
