@@ -33,6 +33,8 @@ FREQUENT = 50_000
 LOCALLY_FREQUENT = 8
 CODE_BYTES = 5
 SMALL_LIST = 500_000  # set ids that every task may hold
+HUB_ROUNDS = 4  # at most; all pairs that are still apart are compared afterwards
+SHORT_LIST = 16  # sets of a key that are compared with each other right away
 HUBS = 3  # sets that one is compared with first; the others follow unless they are joined by then
 
 
@@ -200,7 +202,8 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) ->
     Documents with equal sets are one set from the start.  Sets with a common
     key are first compared with one set of that key only, the one whose keys
     most others have, and of those sets with the HUBS that share most keys.  Most
-    of a large group is joined through these few comparisons.  Then all pairs with
+    of a large group is joined through these few comparisons; where much is left
+    apart, other sets take that place in up to HUB_ROUNDS rounds.  Then all pairs with
     a common key that are still apart are compared.  Before whole sets are
     read, the number of bits in which two parity maps differ, which never
     exceeds the number of n-grams in which the sets differ, rules pairs out:
@@ -229,33 +232,42 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) ->
     p = maps.select(F.col("set_id").alias("a"), "n", F.col("parity").alias("p"))
     q = maps.select(F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("parity").alias("q"))
 
-    # the set whose keys most others have is the likeliest to link to all of them
-    known = lists.groupBy("set_id").agg(F.struct(F.sum("sets").alias("known"), "set_id").alias("hub"))
-    hubs = lists.join(known, "set_id").groupBy("key").agg(F.max("hub")["set_id"].alias("hub"))
-    common = lists.join(hubs, "key").where("set_id <> hub").groupBy(F.col("set_id").alias("a"), "hub").agg(F.count("*").alias("keys"))
-    hubs = common.groupBy("a").agg(F.sort_array(F.collect_list(F.struct("keys", "hub")), asc=False).alias("hubs"))  # a set's keys
-    hubs = hubs.select("a", F.explode(F.slice("hubs.hub", 1, HUBS)).alias("b"))
-    links = verify(hubs.join(p, "a").join(q, "b").where(close).select("a", "b"), wide, bodies, percent)
-    groups = connected_components(links)
-    part = F.coalesce("component", "set_id").alias("part")
-    apart = (
-        lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .select("key", "set_id", part)
-        .select("*", F.min("part").over(along).alias("low"), F.max("part").over(along).alias("high"))
-        .where("low <> high")
-        .join(maps, "set_id")
-        .checkpoint()
-    )
+    def merge(groups: DataFrame, pairs: DataFrame) -> tuple[DataFrame, bool]:
+        """The groups (set_id, part) after linking the close ones of ``pairs``, and whether any were.  Groups stand for their sets."""
+        found = verify(pairs, wide, bodies, percent)
+        of = lambda c: groups.select(F.col("set_id").alias(c), F.col("part").alias(f"part_{c}"))
+        between = found.join(of("a"), "a").join(of("b"), "b").select(F.col("part_a").alias("a"), F.col("part_b").alias("b"))
+        merged = connected_components(between).select(F.col("node").alias("part"), F.col("component").alias("merged"))
+        groups = groups.join(merged, "part", "left").select("set_id", F.coalesce("merged", "part").alias("part")).checkpoint()
+        return groups, not merged.isEmpty()
+
+    def still_apart(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        """The rows of keys whose sets are in several groups, with the number of each key's sets."""
+        own = Window.partitionBy("key")
+        spread = rows.select("key", "set_id").join(groups, "set_id").select(
+            "*", F.count("*").over(own).alias("sets"), F.min("part").over(own).alias("low"), F.max("part").over(own).alias("high")
+        )
+        return spread.where("low <> high").drop("low", "high").checkpoint()
+
+    groups, apart = lists.select("set_id", F.col("set_id").alias("part")).distinct().checkpoint(), lists.withColumn("part", F.col("set_id"))
+    for number in range(HUB_ROUNDS):
+        # first the set whose keys most others have, which is the likeliest to link to all of them, then others
+        rank = F.sum("sets") if number == 0 else F.first(F.xxhash64("set_id", F.lit(number)))
+        known = apart.groupBy("set_id", "part").agg(F.struct(rank.alias("rank"), "set_id", "part").alias("hub"))
+        hub = apart.join(known.select("set_id", "hub"), "set_id").groupBy("key").agg(F.max("hub").alias("hub"))
+        common = apart.join(hub, "key").where("part <> hub.part").groupBy(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")).agg(F.count("*").alias("keys"))
+        hubs = common.groupBy("a").agg(F.sort_array(F.collect_list(F.struct("keys", "b")), asc=False).alias("hubs"))  # a set's keys
+        hubs = hubs.select("a", F.explode(F.slice("hubs.b", 1, HUBS)).alias("b"))
+        groups, changed = merge(groups, hubs.join(p, "a").join(q, "b").where(close).select("a", "b"))
+        apart = still_apart(apart, groups)
+        if not changed or apart.where(f"sets > {SHORT_LIST}").isEmpty():
+            break
+    apart = apart.join(maps, "set_id")
     one = apart.select("key", F.col("set_id").alias("a"), F.col("part").alias("c"), "n", F.col("parity").alias("p"))
     two = apart.select(F.col("key").alias("same"), F.col("set_id").alias("b"), F.col("part").alias("d"), F.col("n").alias("m"), F.col("parity").alias("q"))
     across = one.join(two, (F.col("key") == F.col("same")) & (F.col("a") < F.col("b")) & (F.col("c") != F.col("d")) & close)
-    found = verify(across.select("a", "b").distinct(), wide, bodies, percent)
-    group_of = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"part_{c}"))
-    between = found.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")  # the groups found before stand for their sets
-    merged = connected_components(between.select(F.coalesce("part_a", "a").alias("a"), F.coalesce("part_b", "b").alias("b")))
-    merged = merged.select(F.col("node").alias("part"), F.col("component").alias("merged"))
-    groups = sets.select("set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", part)
-    groups = groups.join(merged, "part", "left").select("set_id", F.coalesce("merged", "part").alias("component"))
+    groups, _ = merge(groups, across.select("a", "b").distinct())
+    groups = groups.withColumnRenamed("part", "component")
 
     named = sets.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
