@@ -105,14 +105,16 @@ def pack(
 
     A sequence also holds at most ``max_pieces`` pieces, and the squares of
     their lengths (the cost of attention within pieces) sum to at most
-    ``max_attention``.  Pieces are dealt by hash to groups of about
-    GROUP_PIECES that are packed apart, so a group fits in a task whatever
-    the input and a group wastes about one sequence.  Adds sequence_id
+    ``max_attention``.  Pieces are dealt by a hash of their row's number to
+    groups of about GROUP_PIECES that are packed apart, so a group fits in a
+    task whatever the input, repeated rows included, and a group wastes about
+    one sequence.  Pieces of one length are placed in the order of doc_id,
+    piece and ids_crc32.  Adds sequence_id
     (unique, not dense) and offset, the piece's place there; pieces without
     gaps start at 0.  A piece that exceeds a limit by itself is an error.
     """
     ensure_checkpoint_dir(pieces.sparkSession)
-    stored = pieces.checkpoint()
+    stored = pieces.withColumn("group_id", F.monotonically_increasing_id()).checkpoint()
     groups = max(1, -(-stored.count() // GROUP_PIECES))
     capacity = np.array([size, max_pieces, max_attention], dtype=float)
     scale = np.array(weights)
@@ -130,8 +132,8 @@ def pack(
             "sequence_id", pa.array(number + np.concatenate([np.arange(full), full + where]))
         ).append_column("offset", pa.array(np.concatenate([np.zeros(full, dtype=np.int64), offset])))
 
-    key = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.schema)
+    key = F.pmod(F.xxhash64("group_id"), F.lit(groups))
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return (
         stored.withColumn("group_id", key)
         .groupBy("group_id")

@@ -40,28 +40,39 @@ MARKS = frozenset(
 # Elements whose open predecessor ends when the next one starts, and where the search for it stops.
 SIBLINGS = {"li": "ul ol menu", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr table", "th": "tr table"}
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PAGE = ("", "html", "body")  # what holds the whole page
+BLOCK = "any block"
+
 PUNCTUATION = re.compile(r"[.,;:!?…。，！？、]")
 
 
 class _Blocks(HTMLParser):
-    """Collects a page's blocks of text with their tag paths and linked characters."""
+    """Collects a page's blocks of text with their tag paths and linked characters.
+
+    A path is a number; ``paths`` has its parent's number and its last tag.
+    Open elements are also listed by tag, so that neither closing one nor
+    asking what stands around it takes longer in deeply nested pages.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, label, whether it is left out
-        self.blocks: list[tuple[tuple[str, ...], str, int]] = []
+        self.open: list[tuple[str, int, bool]] = []  # tag, path, whether it is left out
+        self.places: dict[str, list[int]] = defaultdict(list)  # where each tag stands in ``open``; BLOCK for any of BLOCKS
+        self.paths: list[tuple[int, str]] = [(0, "")]
+        self.numbers: dict[tuple[int, str], int] = {}
+        self.blocks: list[tuple[int, str, int]] = []
         self.parts: list[str] = []
         self.linked = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            path = tuple(label for tag, label, _ in self.open if tag in BLOCKS)
-            self.blocks.append((path, text, self.linked))
+            self.blocks.append((self.open[-1][1] if self.open else 0, text, self.linked))
         self.parts, self.linked = [], 0
 
     def left_out(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        inside = any(t in ("article", "main") for t, _, _ in self.open)
+        inside = bool(self.places["article"] or self.places["main"])
         if tag in NEVER or (tag == "header" and not inside) or "hidden" in attrs or attrs.get("aria-hidden") == "true":
             return True
         if tag in ("html", "body", "article", "main") and not inside:
@@ -69,6 +80,16 @@ class _Blocks(HTMLParser):
         words = re.split(r"[^a-z]+", " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).lower())
         return bool(MARKS.intersection(words)) or (not inside and "header" in words)
 
+    def path_to(self, tag: str, name: str) -> int:
+        """The path of a new element inside the open ones."""
+        above = self.open[-1][1] if self.open else 0
+        if tag not in BLOCKS:
+            return above
+        number = self.numbers.setdefault((above, f"{tag}.{name}"), len(self.paths))
+        if number == len(self.paths):
+            self.paths.append((above, tag))
+        return number
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.flush()
@@ -81,41 +102,48 @@ class _Blocks(HTMLParser):
             return
         named = dict(attrs)
         out = bool(self.open and self.open[-1][2]) or self.left_out(tag, named)
-        self.open.append((tag, f"{tag}.{named.get('class') or ''}", out))
+        for kind in (tag, BLOCK) if tag in BLOCKS else (tag,):
+            self.places[kind].append(len(self.open))
+        self.open.append((tag, self.path_to(tag, named.get("class") or ""), out))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
-    def close_open(self, tag: str, stops: tuple[str, ...] | list[str]) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                return
-            if self.open[i][0] in stops:
-                return
+    def close_open(self, tag: str, stops: tuple[str, ...] | list[str] = ()) -> None:
+        """Close the last open ``tag`` and all inside it, unless one of ``stops`` stands between."""
+        last = self.places[tag][-1] if self.places[tag] else -1
+        if last < 0 or any(self.places[stop] and self.places[stop][-1] > last for stop in stops):
+            return
+        while len(self.open) > last:
+            closed = self.open.pop()[0]
+            for kind in (closed, BLOCK) if closed in BLOCKS else (closed,):
+                self.places[kind].pop()
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.flush()
-        self.close_open(tag, () if tag in BLOCKS else tuple(BLOCKS))
+        self.close_open(tag, () if tag in BLOCKS else (BLOCK,))
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
             self.parts.append(data)
-            if any(tag == "a" for tag, _, _ in self.open):
+            if self.places["a"]:
                 self.linked += len(data.strip())
 
 
-def part_of(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The part of the page that a path belongs to: its innermost element that isn't one of TEXTS.
+def page_parts(paths: list[tuple[int, str]]) -> tuple[list[int], list[int]]:
+    """For each path the part of the page that it belongs to, and the outermost article or main element around it (0: none).
 
-    Lists and tables that stand directly in the page's body are parts as well.
+    A part is the innermost element that isn't one of TEXTS.  Lists and tables
+    that stand directly in the page's body are parts as well.
     """
-    n = len(path)
-    while n and path[n - 1].split(".")[0] in TEXTS:
-        n -= 1
-    inner = n and path[n - 1].split(".")[0] not in ("html", "body")
-    return path[:n] if inner or len(path) <= n + 1 else path[: n + 1]
+    part, article, below = [0], [0], [0]  # below: the part of the texts inside
+    for number, (above, tag) in enumerate(paths[1:], 1):
+        own = tag not in TEXTS
+        part.append(number if own else below[above])
+        below.append(number if own or paths[above][1] in PAGE else below[above])
+        article.append(article[above] or (number if tag in ("article", "main") else 0))
+    return part, article
 
 
 def main_text(html: str | None, share: float = 0.3) -> str:
@@ -124,41 +152,53 @@ def main_text(html: str | None, share: float = 0.3) -> str:
     Blocks of text are grouped by their path of block elements from the root.
     A path's length ratio (characters per block) and punctuation ratio are
     fused into one score, less what is linked, and smoothed with the scores
-    of the blocks before and after in the same part of the page.  Parts with
-    a path that reaches ``share`` of the best are content at any depth, with
-    their headings, lists and short paragraphs.  Where the best path stands in
-    an article or main element, only parts of that element are.  Parts named
-    as menus, adverts, comments and so on are left out beforehand.
+    of the blocks before and after in the same part of the page.  The best
+    path shows where the article is.
+
+    If it stands in an article or main element, all of that element is
+    content, however short, but for parts that are mostly links and have no
+    heading.  Elsewhere, parts with a path that reaches ``share`` of the best
+    are content at any depth, with their headings, lists and short paragraphs,
+    and so is the text that stands directly in the element around them.  Parts
+    named as menus, adverts, comments and so on are left out beforehand.
     """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    blocks = parser.blocks
+    blocks, paths = parser.blocks, parser.paths
     if not blocks:
         return ""
-    sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+    part, article = page_parts(paths)
+    sums: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+    series: dict[int, list[int]] = defaultdict(list)
+    links: dict[int, int] = defaultdict(int)  # of each part: linked characters less the others
     for path, text, linked in blocks:
-        total = sums[path]
-        for i, n in enumerate((1, len(text), len(PUNCTUATION.findall(text)), min(linked, len(text)))):
-            total[i] += n
+        linked = min(linked, len(text))
+        for i, n in enumerate((1, len(text), len(PUNCTUATION.findall(text)), linked)):
+            sums[path][i] += n
+        series[part[path]].append(path)
+        links[part[path]] += 2 * linked - len(text)
     ratio = {
         path: (length / count * (1 + marks / count)) ** 0.5 * (1 - linked / length)
         for path, (count, length, marks, linked) in sums.items()
     }
-    part = {path: part_of(path) for path in sums}
-    series: dict[tuple[str, ...], list[tuple[str, ...]]] = defaultdict(list)
-    for path, _, _ in blocks:
-        series[part[path]].append(path)
-    smooth: dict[tuple[str, ...], list[float]] = defaultdict(list)
-    for paths in series.values():
-        for i, path in enumerate(paths):
-            near = [ratio[p] for p in paths[max(0, i - 1) : i + 2]]
+    smooth: dict[int, list[float]] = defaultdict(list)
+    for own in series.values():
+        for i, path in enumerate(own):
+            near = [ratio[p] for p in own[max(0, i - 1) : i + 2]]
             smooth[path].append((ratio[path] + sum(near) / len(near)) / 2)
     score = {path: sum(x) / len(x) for path, x in smooth.items()}
-    best = max(score, key=lambda path: (score[path] * sums[path][1] ** 0.5, path))
-    marked = next((i + 1 for i, label in enumerate(best) if label.startswith(("article.", "main."))), 0)
-    content = {part[path] for path in score if path[:marked] == best[:marked] and score[path] >= share * score[best]}
+    best = max(score, key=lambda path: (score[path] * sums[path][1] ** 0.5, -path))
+    if article[best]:
+        titled = {part[path] for path in sums if paths[path][1] in HEADINGS}
+        content = {part[path] for path in sums if article[path] == article[best] and (links[part[path]] <= 0 or part[path] in titled)}
+    else:
+        content = {part[path] for path in score if score[path] >= share * score[best]}
+        around = [0]  # the nearest part with text of its own outside each path
+        for above, _ in paths[1:]:
+            around.append(above if above in series else around[above])
+        content |= {around[own] for own in content if paths[around[own]][1] not in PAGE and links[around[own]] <= 0}
     return " ".join(text for path, text, _ in blocks if part[path] in content)
 
 

@@ -117,14 +117,15 @@ def judge(docs: DataFrame, trusted: DataFrame, least_ratio: float = LEAST_RATIO)
 
 
 def kept_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`judge` keeps.
+    """The rows of ``docs`` that :func:`judge` keeps, with their columns unchanged.
 
     The verdict is made to depend on the row's number: else the optimizer
     would move the filter below the measures and work them out again for
     every word.
     """
     verdict = F.col("kept") & (F.monotonically_increasing_id() >= 0)
-    return judge(docs, trusted).withColumn("verdict", verdict).where("verdict").select(*docs.columns)
+    apart = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))  # from the columns that judge adds
+    return judge(apart, trusted).withColumn("verdict", verdict).where("verdict").select("row.*")
 
 
 def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -213,6 +214,32 @@ def test_pages_keep_what_scores_high_at_any_depth():
     assert pages.main_text(f"<body><article>{intro}{offer}<ul><li>One</li><li>Two</li></ul>{long}</article></body>") == f"Head {text} One Two {text}"
 
 
+def test_pages_keep_short_parts_of_an_article():
+    text = "A long sentence, with commas, that says a good deal about the matter at hand; and then some more."
+    body, sources = f'<div class="body">{f"<p>{text}</p>" * 9}</div>', '<section><h2>Sources</h2><ul><li><a href="/a">One</a></li></ul></section>'
+    whole = " ".join(["Head", "Short.", *[text] * 9])
+    assert pages.main_text(f"<body><article><h1>Head</h1><p>Short.</p>{body}{sources}</article></body>") == f"{whole} Sources One"
+    assert pages.main_text(f'<body><p>Stray.</p><div class="post"><h1>Head</h1><p>Short.</p>{body}</div></body>') == whole
+
+
+@pytest.mark.parametrize("tag", ["b", "div", "blockquote", "a", "ul"])
+def test_deeply_nested_pages_take_linear_time(tag):
+    def seconds(n: int) -> float:
+        began = time.process_time()
+        assert pages.main_text(f"<{tag}>word " * n).split() == ["word"] * n
+        return time.process_time() - began
+
+    seconds(1000)
+    assert seconds(40_000) < 10 * max(0.05, seconds(10_000))
+
+
+def test_packing_deals_equal_rows_to_all_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
+    pieces = spark.range(1000).selectExpr("CAST(NULL AS BIGINT) AS doc_id", "0 AS piece", "0L AS start", "300L AS length", "7L AS ids_crc32")
+    rows = packing.pack(pieces).collect()
+    assert len(rows) == 1000 and len({r["sequence_id"] >> 32 for r in rows}) == 10
+
+
 def test_empty_tables(docs, tokenizer):
     none = docs.limit(0)
     for made in (
@@ -230,6 +257,28 @@ def test_pipeline_drops_a_copy_with_text_added(spark):
     assert {r["doc_id"] for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == {1, 3}
 
 
+def test_pipeline_keeps_a_callers_columns(spark, data_dir):
+    import corpus_pipeline
+
+    folder = os.path.join(data_dir, "sf0.001")
+    names = ["key", "spans", "lines", "kept", "n_words", "words", "row", "name", "own", "group_id"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", *[f"concat('{n}', doc_id) AS {n}" for n in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        rows = kept.collect()
+        assert kept.columns == docs.columns and rows
+        assert all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names)
+
+
+def test_pipeline_tells_texts_with_one_id_apart(spark):
+    import corpus_pipeline
+
+    one, two = (" ".join(f"{w}{i}" for i in range(100)) for w in "ab")
+    rows = [(1, one), (2, two), (2, one), (None, two), (None, None), (3, two), (1, one)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id int, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (2, two), (None, None)], key=str)
+
+
 def test_pipeline_keeps_document_columns(spark, data_dir):
     import corpus_pipeline
 
