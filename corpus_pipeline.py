@@ -31,18 +31,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group.
 
-    Near duplicates share at least 80 % of their runs of five words.  Documents without an id stay; rows that repeat an id and its text go."""
-    groups = similarity.near_groups(docs, size=5, percent=80)
-    first = groups.where("doc_id IS NOT NULL").select(F.col("component_id").alias("doc_id")).distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.unionByName(docs.where("doc_id IS NULL")).select(*docs.columns)
+    Near duplicates share at least 80 % of their runs of five words.  An id
+    with several texts names several documents, and documents without an id
+    come last.  Of rows that repeat an id and its text, one stays."""
+    name = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64("text").alias("digest"))
+    groups = similarity.near_groups(docs.select(name.alias("doc_id"), "text"), size=5, percent=80)
+    first = groups.select(F.col("component_id").alias("name")).distinct()
+    named = docs.select(name.alias("name"), F.struct(*docs.columns).alias("row"))
+    return named.join(first, "name", "left_semi").dropDuplicates(["name"]).select("row.*")
 
 
 def drop_recurring_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take recurring passages out of the texts; texts without any stay as they are."""
-    cleaned = passages.without_passages(docs)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    cleaned = passages.without_passages(docs.select("doc_id", "text", *[F.col(c).alias(f"own_{c}") for c in others]))
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return cleaned.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    now = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.char_length(text).cast("long")}
+    return cleaned.select(*[now.get(c, F.col(f"own_{c}")).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
