@@ -34,6 +34,7 @@ LOCALLY_FREQUENT = 8
 CODE_BYTES = 5
 SMALL_LIST = 500_000  # set ids that every task may hold
 HUB_ROUNDS = 4  # at most; all pairs that are still apart are compared afterwards
+LEAST_GAIN = 0.8  # another round follows one that left at most this part of the long lists
 SHORT_LIST = 16  # sets of a key that are compared with each other right away
 HUBS = 3  # sets that one is compared with first; the others follow unless they are joined by then
 
@@ -203,7 +204,7 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) ->
     key are first compared with one set of that key only, the one whose keys
     most others have, and of those sets with the HUBS that share most keys.  Most
     of a large group is joined through these few comparisons; where much is left
-    apart, other sets take that place in up to HUB_ROUNDS rounds.  Then all pairs with
+    apart, other sets take that place in up to HUB_ROUNDS rounds, as long as that helps.  Then all pairs with
     a common key that are still apart are compared.  Before whole sets are
     read, the number of bits in which two parity maps differ, which never
     exceeds the number of n-grams in which the sets differ, rules pairs out:
@@ -250,6 +251,7 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) ->
         return spread.where("low <> high").drop("low", "high").checkpoint()
 
     groups, apart = lists.select("set_id", F.col("set_id").alias("part")).distinct().checkpoint(), lists.withColumn("part", F.col("set_id"))
+    left = lists.where(f"sets > {SHORT_LIST}").count()
     for number in range(HUB_ROUNDS):
         # first the set whose keys most others have, which is the likeliest to link to all of them, then others
         rank = F.sum("sets") if number == 0 else F.first(F.xxhash64("set_id", F.lit(number)))
@@ -259,8 +261,9 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) ->
         hubs = common.groupBy("a").agg(F.sort_array(F.collect_list(F.struct("keys", "b")), asc=False).alias("hubs"))  # a set's keys
         hubs = hubs.select("a", F.explode(F.slice("hubs.b", 1, HUBS)).alias("b"))
         groups, changed = merge(groups, hubs.join(p, "a").join(q, "b").where(close).select("a", "b"))
-        apart = still_apart(apart, groups)
-        if not changed or apart.where(f"sets > {SHORT_LIST}").isEmpty():
+        apart, before = still_apart(apart, groups), left
+        left = apart.where(f"sets > {SHORT_LIST}").count()
+        if not changed or not left or left > LEAST_GAIN * before:  # mostly different texts with a passage in common
             break
     apart = apart.join(maps, "set_id")
     one = apart.select("key", F.col("set_id").alias("a"), F.col("part").alias("c"), "n", F.col("parity").alias("p"))
