@@ -38,9 +38,14 @@ def properties(spark: SparkSession, name: str) -> dict[str, str]:
 
 
 def stored(spark: SparkSession, name: str) -> DataFrame | None:
-    """The stored table's rows, or None when there is no such table."""
+    """The stored table's rows, or None when there is no such table.
+
+    Files are listed anew, as another session, such as that of a stream, may have replaced them."""
     full = _full_name(spark, name)
-    return spark.table(full) if spark.catalog.tableExists(full) else None
+    if not spark.catalog.tableExists(full):
+        return None
+    spark.catalog.refreshTable(_behind(spark, name))
+    return spark.table(full)
 
 
 def _behind(spark: SparkSession, name: str) -> str:

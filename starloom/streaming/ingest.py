@@ -33,15 +33,19 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.functions.dates import date_key
 from starloom.sources.catalog import replace_table
 
+BATCH_BYTES = 1 << 30
+
 
 def read_stream(
-    spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int | None = 1
+    spark: SparkSession, landing: str, schema: T.StructType, bytes_per_batch: int = BATCH_BYTES
 ) -> DataFrame:
-    """Stream the Parquet files of a landing folder, oldest first."""
+    """Stream the Parquet files of a landing folder, oldest first.
+
+    A batch takes files up to ``bytes_per_batch``, and one at least, so the
+    number of batches follows the volume and not the number of files.
+    """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(landing)
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -96,7 +100,8 @@ def maintain_daily_aggregate(
 ) -> StreamingQuery:
     """Start the daily aggregate: distinct lines summed per day, every batch
     replacing the whole (day-bounded) stored table ``table``."""
-    totals = daily_totals(lines.dropDuplicates(list(keys)), date_col, quantity, amount)
+    needed = lines.select(*dict.fromkeys([*keys, date_col, quantity, amount]))
+    totals = daily_totals(needed.dropDuplicates(list(keys)), date_col, quantity, amount)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         replace_table(batch, table)

@@ -44,3 +44,29 @@ def test_daily_aggregate_counts_each_line_once_and_updates_late_days(spark, tmp_
     run()
     got = {r.order_date_key: (r.line_count, r.order_quantity, r.sales_amount) for r in stored(spark, "test_daily").collect()}
     assert got == {20240105: (2, 6, 30), 20240106: (1, 1, 5)}
+
+
+def test_batches_follow_the_volume_and_not_the_number_of_files(spark, tmp_path):
+    d = dt.datetime(2024, 1, 5, 9, 0)
+    for i in range(6):
+        land(spark, str(tmp_path / f"landing/w{i}"), [(f"SO{i}", 1, d.replace(month=1 + i), 2, 10)])
+    schema = spark.createDataFrame([], SCHEMA).schema
+
+    def run(name, **size):
+        lines = ingest.read_stream(spark, f"{tmp_path}/landing/*", schema, **size)
+        query = ingest.ingest_fact(lines, ["order_number"], lambda df: df, f"{tmp_path}/{name}", f"{tmp_path}/{name}-cp")
+        query.awaitTermination()
+        return query.lastProgress["batchId"] + 1, spark.read.parquet(f"{tmp_path}/{name}").count()
+
+    assert run("whole") == (1, 6)
+    assert run("single", bytes_per_batch=1) == (6, 6)
+
+
+def test_a_table_replaced_by_a_stream_is_read_anew(spark, tmp_path):
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for run in range(4):
+        d = dt.datetime(2024, 1, 5 + run, 9, 0)
+        land(spark, str(tmp_path / f"{run}/w"), [("SO1", 1, d, 2, 10)])
+        lines = ingest.read_stream(spark, f"{tmp_path}/{run}/*", schema)
+        ingest.maintain_daily_aggregate(lines, ["order_number"], "test_anew", f"{tmp_path}/cp{run}").awaitTermination()
+        assert [r.order_date_key for r in stored(spark, "test_anew").collect()] == [20240105 + run]
