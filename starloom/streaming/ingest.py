@@ -34,6 +34,7 @@ from starloom.functions.dates import date_key
 from starloom.sources.catalog import replace_table
 
 BATCH_BYTES = 1 << 30
+FILES_PER_PARTITION = 4  # that a batch adds to each partition of a fact at most
 
 
 def read_stream(
@@ -65,11 +66,13 @@ def ingest_fact(
 ) -> StreamingQuery:
     """Start the fact ingestion: drop re-sent lines by ``keys``, resolve keys
     with ``resolve`` (a stream-static transformation) and append to the
-    Parquet fact at ``fact_path``, partitioned by ``partition_by``."""
-    distinct_lines = lines.dropDuplicates(list(keys))
+    Parquet fact at ``fact_path``, partitioned by ``partition_by``.  Rows are
+    gathered by partition first, or every task would write a file to each."""
+    fact = resolve(lines.dropDuplicates(list(keys)))
+    if partition_by:
+        fact = fact.repartition(*partition_by, F.pmod(F.xxhash64(*keys), F.lit(FILES_PER_PARTITION)))
     writer = (
-        resolve(distinct_lines)
-        .writeStream.format("parquet")
+        fact.writeStream.format("parquet")
         .option("path", fact_path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")

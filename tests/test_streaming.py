@@ -62,6 +62,16 @@ def test_batches_follow_the_volume_and_not_the_number_of_files(spark, tmp_path):
     assert run("single", bytes_per_batch=1) == (6, 6)
 
 
+def test_a_batch_adds_few_files_to_each_partition(spark, tmp_path):
+    d = dt.datetime(2024, 1, 5, 9, 0)
+    land(spark, str(tmp_path / "landing/w"), [(f"SO{i}", 1, d, 2, 10) for i in range(500)])
+    lines = ingest.read_stream(spark, f"{tmp_path}/landing/*", spark.createDataFrame([], SCHEMA).schema)
+    ingest.ingest_fact(lines, ["order_number"], lambda df: df, f"{tmp_path}/fact", f"{tmp_path}/cp",
+                       partition_by=["line_number"]).awaitTermination()
+    assert len(list((tmp_path / "fact").glob("line_number=1/*.parquet"))) <= ingest.FILES_PER_PARTITION
+    assert spark.read.parquet(f"{tmp_path}/fact").count() == 500
+
+
 def test_a_table_replaced_by_a_stream_is_read_anew(spark, tmp_path):
     schema = spark.createDataFrame([], SCHEMA).schema
     for run in range(4):
