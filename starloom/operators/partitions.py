@@ -26,6 +26,7 @@ from starloom.functions.dates import literal
 
 RIGHT, LEFT = "RIGHT", "LEFT"
 PARTITION_COL = "partition_number"
+OPEN_FILES = 20  # that a task writes to at once at most
 
 
 def partition_number(value: Column, bounds: Sequence, side: str = RIGHT) -> Column:
@@ -67,9 +68,18 @@ def partition_write(df: DataFrame, col: str, bounds: Sequence, side: str, path:
 
     Each task writes the partitions its rows fall into; rows are not
     shuffled by partition number, so a partition holding most of the data
-    does not end up in one task.
+    does not end up in one task.  A task keeps a file open per partition, as
+    it would otherwise sort all its rows first, which takes memory with its
+    share of the input.
     """
-    partition_assign(df, col, bounds, side).write.mode("errorifexists").partitionBy(PARTITION_COL).parquet(path)
+    spark, writers = df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(writers)
+    # rows are sorted once this many files are open, so one more than there are partitions
+    spark.conf.set(writers, min(len(bounds) + 2, OPEN_FILES))
+    try:
+        partition_assign(df, col, bounds, side).write.mode("errorifexists").partitionBy(PARTITION_COL).parquet(path)
+    finally:
+        spark.conf.set(writers, before)
 
 
 def _literal_text(v) -> str:
