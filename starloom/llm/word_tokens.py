@@ -26,14 +26,6 @@ WORD_END = "</w>"
 SAMPLE = "It's ΑΣ ǅİ 1½2 é　中文!? <|endoftext|> don'T"
 
 
-@lru_cache(maxsize=1)
-def _unknown() -> str:
-    """A pattern of the characters that have no case or composition in Python's Unicode tables yet."""
-    named = "".join(chr(i) if unicodedata.category(chr(i)) != "Cn" else " " for i in range(0x110000))
-    spans = (m.span() for m in regex.finditer(" +", named))
-    return "[" + "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in spans if a != 32) + "]"
-
-
 class WordEncoder(Encoder):
     """Encodes text columns with a tokenizer file's word-by-word BPE vocabulary.
 
@@ -49,7 +41,7 @@ class WordEncoder(Encoder):
         self.library.no_padding()
         pieces = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces = regex.compile(rf"\n|{pieces}")
-        self.left = regex.compile("|".join([_unknown(), *(regex.escape(t["content"]) for t in spec["added_tokens"])]))
+        self.tokens = [t["content"] for t in spec["added_tokens"]]
         letters, ranks = _byte_letters(), {}
         for token, i in spec["model"]["vocab"].items():
             ranks[bytes(letters[c] for c in token.removesuffix(WORD_END)) + b"A" * token.endswith(WORD_END)] = i
@@ -59,12 +51,16 @@ class WordEncoder(Encoder):
         if list(self.encode_new(sample)[0]) != self.library.encode(SAMPLE, add_special_tokens=False).ids:
             raise ValueError("this tokenizer doesn't encode folded text word by word")
 
+    def left_out(self, text: str) -> list[str]:
+        """The special tokens in a text, and its characters that have no case or composition in Python's Unicode tables yet."""
+        return [t for t in self.tokens if t in text] + [c for c in set(text) if unicodedata.category(c) == "Cn"]
+
     def encode_new(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         joined = b"\n".join(pieces).decode()
         left = {}
-        if self.left.search(joined):
+        if found := self.left_out(joined):
             split = joined.split("\n")
-            left = {i: w for i, w in enumerate(split) if self.left.search(w)}
+            left = {i: w for i, w in enumerate(split) if any(x in w for x in found)}
             joined = "\n".join("" if i in left else w for i, w in enumerate(split))
         folded = unicodedata.normalize("NFC", joined).replace("Σ", "σ").lower()
         marked = "".join("B" if m == "\n" else m + "A" for m in self.pieces.findall(folded))

@@ -34,6 +34,12 @@ def test_word_ids_equal_the_library(tokenizer):
         assert ids[lo:hi].tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
+def test_words_left_to_the_library_are_found_by_their_characters(tokenizer):
+    encoder = word_encoder(tokenizer)
+    assert encoder.left_out("plain wörds 中文 " * 1000) == []
+    assert set(encoder.left_out("a<|endoftext|>b \u0378 \U0003ffff")) == {"<|endoftext|>", "\u0378", "\U0003ffff"}
+
+
 def test_tree_finds_the_first_bin_with_room():
     for seed in range(50):
         sizes = [random.Random(seed).randint(1, 20) for _ in range(seed)]
