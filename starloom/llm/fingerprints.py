@@ -21,6 +21,7 @@ from starloom.sources.tables import read_table
 BITS = 128
 SIMILARITY = 0.8
 SEARCH_EVERY = 100
+BLOCK = 256  # fingerprints of a key that are compared with as many others at a time
 
 
 def radius_for(similarity: float, run: int = 5) -> int:
@@ -190,27 +191,70 @@ def block_keys(fingerprint: Column, radius: int, flips: int, near: bool = False)
     return F.flatten(F.array(*keys))
 
 
+def in_blocks(rows: DataFrame, name: str) -> DataFrame:
+    """key and a list of at most BLOCK rows (bits of the fingerprint, copies) that have it; a key of more rows has several lists."""
+    place = F.row_number().over(Window.partitionBy("key").orderBy(*[f"bits_{i}" for i in range(BITS // 64)]))
+    numbered = rows.withColumn("block", F.floor((place - 1) / BLOCK))
+    columns = [F.collect_list(F.struct(*[f"bits_{i}" for i in range(BITS // 64)], "copies")).alias(name)]
+    return numbered.groupBy("key", "block").agg(*columns).drop("block")
+
+
+def count_near(asked: np.ndarray, found: np.ndarray, copies: np.ndarray, cut: int, cuts: list[tuple[int, int]], radius: int, flips: int) -> np.ndarray:
+    """For each fingerprint in ``asked``, the copies in ``found`` within ``radius`` bits whose first block within ``flips`` bits is number ``cut``.
+
+    Two fingerprints may meet by several blocks; only the first one counts.
+    """
+    differ = np.bitwise_count(asked[:, None, :] ^ found[None, :, :]).sum(axis=2, dtype=np.int64)
+    i, j = np.nonzero(differ <= radius)
+    for a, b in cuts[:cut]:
+        mask = np.array([int(("0" * a + "f" * (b - a)).ljust(BITS // 4, "0")[k : k + 16], 16) for k in range(0, BITS // 4, 16)], dtype=np.uint64)
+        later = np.bitwise_count((asked[i] ^ found[j]) & mask).sum(axis=1, dtype=np.int64) > flips
+        i, j = i[later], j[later]
+    out = np.zeros(len(asked), dtype=np.int64)
+    np.add.at(out, i, copies[j])
+    return out
+
+
 def near_counts(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
     """How many rows of ``prints`` lie within ``radius`` bits of each distinct
     fingerprint in ``queries``; returns fingerprint and n_near.
 
     Every row within the radius is found.  Equal fingerprints are counted once
     and weighted, so copies cost nothing; rows without a fingerprint count for
-    nobody, and other columns are not read.
+    nobody, and other columns are not read.  Fingerprints with a common key are
+    compared list by list and only counted, so a large group of similar texts
+    doesn't make a row for each of its pairs.
     """
     halves = range(BITS // 64)
-    half = lambda i: F.conv(F.substring("fingerprint", 16 * i + 1, 16), 16, -10).cast("long")
+    bits = [F.conv(F.substring("fingerprint", 16 * i + 1, 16), 16, -10).cast("long").alias(f"bits_{i}") for i in halves]
     stored = prints.where("fingerprint IS NOT NULL").groupBy("fingerprint").agg(F.count(F.lit(1)).alias("copies"))
     flips = best_flips(prints.count(), radius)
+    cuts = block_cuts(radius, flips)
     own, near = (block_keys(F.col("fingerprint"), radius, flips, near) for near in (False, True))
-    stored = stored.select("copies", *[half(i).alias(f"found_{i}") for i in halves], F.explode(own).alias("key"))
-    names = queries.where("fingerprint IS NOT NULL").select("fingerprint", *[half(i).alias(f"asked_{i}") for i in halves]).distinct()
-    asked = names.select(*[f"asked_{i}" for i in halves], F.explode(near).alias("key"))
-    differ = sum(F.bit_count(F.col(f"asked_{i}").bitwiseXOR(F.col(f"found_{i}"))) for i in halves)
+    names = queries.where("fingerprint IS NOT NULL").select("fingerprint", *bits).distinct()
+    found = in_blocks(stored.select("copies", *bits, F.explode(own).alias("key")), "found")
+    asked = in_blocks(names.select(F.lit(1).alias("copies"), *[f"bits_{i}" for i in halves], F.explode(near).alias("key")), "asked")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def lists(column: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            ends, rows = column.offsets.to_numpy(), column.values
+            values = np.stack([rows.field(i).to_numpy() for i in halves], axis=1)
+            copies = rows.field(len(halves)).to_numpy()
+            return ((values[a:b], copies[a:b]) for a, b in zip(ends[:-1], ends[1:]))
+
+        for batch in batches:
+            counted = [(np.empty((0, len(halves)), np.int64), np.empty(0, np.int64))]
+            for key, (one, _), (two, copies) in zip(batch.column(0).to_pylist(), lists(batch.column(1)), lists(batch.column(2))):
+                counts = count_near(one.view(np.uint64), two.view(np.uint64), copies, key % len(cuts), cuts, radius, flips)
+                counted.append((one[counts > 0], counts[counts > 0]))
+            values, counts = (np.concatenate(c) for c in zip(*counted))
+            yield pa.RecordBatch.from_arrays([*(pa.array(values[:, i]) for i in halves), pa.array(counts)], names=[*(f"bits_{i}" for i in halves), "n"])
+
     # keys compress so well that they would look small enough to send to every task
-    found = asked.hint("merge").join(stored, "key").where(differ <= radius).drop("key").distinct()
-    return found.groupBy(*[f"asked_{i}" for i in halves]).agg(F.sum("copies").alias("n_near")).join(
-        names, [f"asked_{i}" for i in halves]
+    pairs = asked.hint("merge").join(found, "key").select("key", "asked", "found")
+    counts = pairs.mapInArrow(run, ", ".join([*(f"bits_{i} bigint" for i in halves), "n bigint"]))
+    return counts.groupBy(*[f"bits_{i}" for i in halves]).agg(F.sum("n").alias("n_near")).join(
+        names, [f"bits_{i}" for i in halves]
     ).select("fingerprint", "n_near")
 
 

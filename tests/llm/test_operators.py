@@ -157,6 +157,17 @@ def test_fingerprints(docs):
     assert all(near[r["fingerprint"]] == sum((int(r["fingerprint"], 16) ^ x).bit_count() <= fingerprints.RADIUS for x in raw) for r in rows.values())
 
 
+def test_search_in_a_large_group_compares_lists_not_rows(spark):
+    rng, base = random.Random(5), random.Random(6).getrandbits(128)
+    prints = [base ^ sum(1 << b for b in rng.sample(range(128), rng.randrange(16))) for _ in range(700)]
+    rows = spark.createDataFrame([(f"{x:032x}",) for x in [*prints, *prints[:9]]], "fingerprint string")
+    near = {int(r["fingerprint"], 16): r["n_near"] for r in fingerprints.near_counts(rows, rows.limit(300)).collect()}
+    assert near and all(n == sum((x ^ y).bit_count() <= fingerprints.RADIUS for y in [*prints, *prints[:9]]) for x, n in near.items())
+    same_key = spark.range(700).selectExpr("7L AS key", "id AS bits_0", "id AS bits_1", "1L AS copies")
+    lists = fingerprints.in_blocks(same_key, "found").selectExpr("size(found) AS n").collect()
+    assert sorted(r["n"] for r in lists) == [188, 256, 256]
+
+
 @pytest.mark.parametrize("similarity", [0.8, 0.9])
 def test_fingerprint_search_finds_edited_copies(similarity):
     pool, found = [f"w{i}" for i in range(3000)], []
