@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
 from starloom.llm.words import Words, mix, range_hashes, words
-from starloom.sources.storage import ensure_checkpoint_dir
+from starloom.sources.storage import ensure_checkpoint_dir, run_folder, write_table
 from starloom.sources.tables import read_table
 
 SHINGLE = 4
@@ -32,6 +32,7 @@ MAPS = 16  # 64-bit words of a set's parity map
 FREQUENT = 50_000
 LOCALLY_FREQUENT = 8
 CODE_BYTES = 5
+KEY_BITS = 40  # short keys take less room in shuffles; where two happen to be equal, more sets are compared
 SMALL_LIST = 500_000  # set ids that every task may hold
 HUB_ROUNDS = 4  # at most; all pairs that are still apart are compared afterwards
 LEAST_GAIN = 0.8  # another round follows one that left at most this part of the long lists
@@ -108,35 +109,76 @@ def parity(own: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits((np.bincount((mix(own) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(np.uint8))
 
 
-def describe_sets(docs: DataFrame, last: np.ndarray, size: int, percent: int, boundary: int) -> DataFrame:
-    """doc_id, set_id (a hash of the whole set), n, keys, parity (how often n-grams fall on each bit, modulo 2) and wide (the same with about a bit for each n-gram)."""
-    shared = docs.sparkSession.sparkContext.broadcast(last)  # FREQUENT hashes
+def set_name(own: np.ndarray) -> int:
+    """A hash of the whole set."""
+    return int(range_hashes(own, np.array([0]), np.array([len(own)])).view(np.int64)[0])
+
+
+def describe_sets(docs: DataFrame, size: int) -> DataFrame:
+    """doc_id, set_id (a hash of the whole set), n, parity (how often n-grams fall on each bit, modulo 2) and wide (the same with about a bit for each n-gram)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words(batch.column(1), lower=True):
-                ids, sizes, keys, maps, wide = [], [], [], [], []
+                ids, sizes, maps, wide = [], [], [], []
                 for own in shingle_sets(part, size):
-                    ids.append(int(range_hashes(own, np.array([0]), np.array([len(own)])).view(np.int64)[0]) if len(own) else None)
+                    ids.append(set_name(own) if len(own) else None)
                     sizes.append(len(own))
-                    keys.append(set_keys(own, shared.value, percent, boundary).view(np.int64))
                     maps.append(parity(own, MAPS * 64).view(np.int64))
                     wide.append(parity(own, max(8, 1 << (len(own) - 1).bit_length())).tobytes() if len(own) else b"")
-                ends = np.append(0, np.cumsum([len(k) for k in keys])).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(part.first, part.texts),
                         pa.array(ids, pa.int64()),
                         pa.array(sizes, pa.int64()),
-                        pa.ListArray.from_arrays(ends, np.concatenate(keys)),
                         pa.ListArray.from_arrays(np.arange(part.texts + 1, dtype=np.int32) * MAPS, np.concatenate(maps)),
                         pa.array(wide, pa.binary()),
                     ],
-                    names=["doc_id", "set_id", "n", "keys", "parity", "wide"],
+                    names=["doc_id", "set_id", "n", "parity", "wide"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, set_id bigint, n bigint, keys array<bigint>, parity array<bigint>, wide binary")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, set_id bigint, n bigint, parity array<bigint>, wide binary")
+
+
+def key_rows(docs: DataFrame, last: np.ndarray, size: int, percent: int, boundary: int) -> DataFrame:
+    """key, set_id and n of every join key; a set that several texts have comes once from each task that reads some."""
+    shared = docs.sparkSession.sparkContext.broadcast(last)  # FREQUENT hashes
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            for part in words(batch.column(0), lower=True):
+                ids, sizes, keys = [], [], [np.empty(0, dtype=np.uint64)]
+                for own in shingle_sets(part, size):
+                    if len(own) and (name := set_name(own)) not in seen:
+                        seen.add(name)
+                        ids.append(name)
+                        sizes.append(len(own))
+                        keys.append(set_keys(own, shared.value, percent, boundary))
+                each = [len(k) for k in keys[1:]]
+                columns = (np.concatenate(keys) >> np.uint64(64 - KEY_BITS)).view(np.int64), np.repeat(np.array(ids, np.int64), each), np.repeat(np.array(sizes, np.int32), each)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "set_id", "n"])
+
+    return docs.select("text").mapInArrow(run, "key bigint, set_id bigint, n int")
+
+
+def shared_keys(rows: DataFrame, percent: int) -> DataFrame:
+    """key, set_id and sets (how many sets the key has) for the keys of several sets.
+
+    Sets whose sizes are further apart than PERCENT can't be close.  So the sets of
+    a key are put in order of size and cut where the next one is too large for the
+    one before it; each stretch is a key of its own, and sets that stand alone drop out.
+    """
+    along = Window.partitionBy("key").orderBy("n", "set_id")
+    once = rows.withColumn("before", F.lag("set_id").over(along)).where("before IS NULL OR before <> set_id")
+    placed = once.select(
+        "key", "set_id", "n", F.lag("n").over(along).alias("smaller"), F.lead("n").over(along).alias("larger")
+    ).selectExpr(
+        "key", "set_id", "n", f"smaller IS NULL OR smaller * 100 < n * {percent} AS first", f"larger IS NULL OR n * 100 < larger * {percent} AS last"
+    )
+    runs = placed.where("NOT (first AND last)").withColumn("run", F.sum(F.col("first").cast("long")).over(along))
+    return runs.select((F.col("key") + F.shiftleft("run", KEY_BITS)).alias("key"), "set_id", F.count("*").over(Window.partitionBy("key", "run")).alias("sets"))
 
 
 def set_bodies(docs: DataFrame, size: int) -> DataFrame:
@@ -146,7 +188,7 @@ def set_bodies(docs: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             for part in words(batch.column(0), lower=True):
                 own = [s for s in shingle_sets(part, size) if len(s)]
-                ids = [range_hashes(s, np.array([0]), np.array([len(s)])).view(np.int64)[0] for s in own]
+                ids = [set_name(s) for s in own]
                 bodies = [s.view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES].tobytes() for s in own]
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(bodies, pa.binary())], names=["set_id", "body"])
 
@@ -214,19 +256,16 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) ->
     every row with a NULL doc_id; repeated rows stay.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    folder = run_folder(docs.sparkSession, "near-groups")  # both sides of a join can share the shuffle of a stored table, but not of a checkpoint
     last, length = frequent_shingles(docs, size)
     boundary = int(2 * max(1.0, length) * 100 / (100 - percent))  # pairs(p + 1) <= p * length up to about p = 2 * length
-    described = describe_sets(docs, last, size, percent, boundary).checkpoint()
-    sets = described.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("least"))
-    keyed = described.where("size(keys) > 0").dropDuplicates(["set_id"])
+    described = write_table(describe_sets(docs, size), f"{folder}/sets")
+    known = described.where("set_id IS NOT NULL")
+    sets = known.groupBy("set_id").agg(F.min("doc_id").alias("least"))
+    lists = write_table(shared_keys(key_rows(docs, last, size, percent, boundary), percent), f"{folder}/lists")
+    maps, wide = (known.select("set_id", "n", c).dropDuplicates(["set_id"]) for c in ("parity", "wide"))
+    bodies = set_bodies(docs, size)
     along = Window.partitionBy("key")
-    lists = (
-        keyed.select("set_id", F.explode("keys").alias("key"))
-        .select("*", F.count("*").over(along).alias("sets"))  # a set has a key once
-        .where("sets > 1")
-        .checkpoint()
-    )
-    maps, wide, bodies = keyed.select("set_id", "n", "parity"), keyed.select("set_id", "n", "wide"), set_bodies(docs, size)
     differ = " + ".join(f"bit_count(p[{i}] ^ q[{i}])" for i in range(MAPS))
     # |A and B| >= percent / (100 + percent) * (|A| + |B|) bounds the n-grams that are in one set only
     close = F.expr(f"({differ}) * {100 + percent} <= (n + m) * {100 - percent} AND least(n, m) * 100 >= greatest(n, m) * {percent}")
@@ -242,30 +281,29 @@ def near_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) ->
         groups = groups.join(merged, "part", "left").select("set_id", F.coalesce("merged", "part").alias("part")).checkpoint()
         return groups, not merged.isEmpty()
 
-    def still_apart(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    def still_apart(rows: DataFrame, groups: DataFrame, name: str) -> DataFrame:
         """The rows of keys whose sets are in several groups, with the number of each key's sets."""
-        own = Window.partitionBy("key")
         spread = rows.select("key", "set_id").join(groups, "set_id").select(
-            "*", F.count("*").over(own).alias("sets"), F.min("part").over(own).alias("low"), F.max("part").over(own).alias("high")
+            "*", F.count("*").over(along).alias("sets"), F.min("part").over(along).alias("low"), F.max("part").over(along).alias("high")
         )
-        return spread.where("low <> high").drop("low", "high").checkpoint()
+        return write_table(spread.where("low <> high").drop("low", "high"), f"{folder}/{name}")
 
     groups, apart = lists.select("set_id", F.col("set_id").alias("part")).distinct().checkpoint(), lists.withColumn("part", F.col("set_id"))
     left = lists.where(f"sets > {SHORT_LIST}").count()
     for number in range(HUB_ROUNDS):
         # first the set whose keys most others have, which is the likeliest to link to all of them, then others
-        rank = F.sum("sets") if number == 0 else F.first(F.xxhash64("set_id", F.lit(number)))
-        known = apart.groupBy("set_id", "part").agg(F.struct(rank.alias("rank"), "set_id", "part").alias("hub"))
-        hub = apart.join(known.select("set_id", "hub"), "set_id").groupBy("key").agg(F.max("hub").alias("hub"))
-        common = apart.join(hub, "key").where("part <> hub.part").groupBy(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")).agg(F.count("*").alias("keys"))
+        rank = F.sum("sets").over(Window.partitionBy("set_id")) if number == 0 else F.xxhash64("set_id", F.lit(number))
+        hub = F.max(F.struct("rank", "set_id", "part")).over(along)
+        common = apart.withColumn("rank", rank).select("set_id", "part", hub.alias("hub")).where("part <> hub.part")
+        common = common.groupBy(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")).agg(F.count("*").alias("keys"))
         hubs = common.groupBy("a").agg(F.sort_array(F.collect_list(F.struct("keys", "b")), asc=False).alias("hubs"))  # a set's keys
         hubs = hubs.select("a", F.explode(F.slice("hubs.b", 1, HUBS)).alias("b"))
         groups, changed = merge(groups, hubs.join(p, "a").join(q, "b").where(close).select("a", "b"))
-        apart, before = still_apart(apart, groups), left
+        apart, before = still_apart(apart, groups, f"apart-{number}"), left
         left = apart.where(f"sets > {SHORT_LIST}").count()
         if not changed or not left or left > LEAST_GAIN * before:  # mostly different texts with a passage in common
             break
-    apart = apart.join(maps, "set_id")
+    apart = apart.join(maps, "set_id").select("key", "set_id", "part", "n", "parity").repartition("key")  # one shuffle for both sides
     one = apart.select("key", F.col("set_id").alias("a"), F.col("part").alias("c"), "n", F.col("parity").alias("p"))
     two = apart.select(F.col("key").alias("same"), F.col("set_id").alias("b"), F.col("part").alias("d"), F.col("n").alias("m"), F.col("parity").alias("q"))
     across = one.join(two, (F.col("key") == F.col("same")) & (F.col("a") < F.col("b")) & (F.col("c") != F.col("d")) & close)

@@ -147,6 +147,13 @@ def test_near_groups_equal_all_pairs(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == group
 
 
+def test_keys_are_shared_only_by_sets_of_similar_size(spark):
+    # key 1: two sizes that fit and one far larger; key 2: a set that two tasks brought; key 3: sizes too far apart
+    rows = [(1, 10, 90), (1, 11, 100), (1, 12, 500), (2, 13, 50), (2, 13, 50), (3, 14, 84), (3, 15, 100), (4, 16, 85), (4, 17, 100)]
+    found = similarity.shared_keys(spark.createDataFrame(rows, "key bigint, set_id bigint, n int"), 85).collect()
+    assert sorted((r["set_id"], r["sets"]) for r in found) == [(10, 2), (11, 2), (16, 2), (17, 2)]
+
+
 def test_fingerprints(docs):
     found = fingerprints.compare_with_next(docs)
     rows = by_id(found)
