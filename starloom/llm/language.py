@@ -69,7 +69,28 @@ class LanguageModel:
         return z / z.sum(axis=1, keepdims=True)
 
 
-def train(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 0.5, seed: int = 7) -> LanguageModel:
+def subword_bags(texts: pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The distinct buckets of each text's n-grams and their shares.
+
+    All are slices of two arrays with room for every n-gram, of which only the
+    part in use takes memory.  Thousands of small arrays would leave gaps in
+    the process's memory, which it then keeps.
+    """
+    room = len(GRAMS) * texts.nbytes
+    codes, shares = np.empty(room, dtype=np.uint16), np.empty(room, dtype=np.float32)  # BUCKETS fit in 16 bits
+    bags, end = [], 0
+    for lo in range(0, len(texts), 100):
+        for _, data, offsets in chunks(texts.slice(lo, 100)):
+            parts = list(subwords(data, offsets))
+            for t in range(len(offsets) - 1):
+                found, counts = np.unique(np.concatenate([c[b[t] : b[t + 1]] for c, b in parts]), return_counts=True)
+                own = slice(end, end := end + len(found))
+                codes[own], shares[own] = found, counts / max(1, counts.sum())
+                bags.append((codes[own], shares[own]))
+    return bags
+
+
+def train(texts: pa.ChunkedArray | list[str], labels: list[str], epochs: int = 12, rate: float = 0.5, seed: int = 7) -> LanguageModel:
     """Fit embeddings and softmax by stochastic gradient descent, then calibrate.
 
     Every fifth text is kept back: on these the temperature is chosen by
@@ -80,12 +101,7 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 0
     if not languages:
         return LanguageModel([], np.zeros((0, BUCKETS)), np.zeros(0))
     y = np.array([languages.index(x) for x in labels])
-    bags = []
-    for _, data, offsets in chunks(pa.array(texts, pa.string())):
-        parts = list(subwords(data, offsets))
-        for t in range(len(offsets) - 1):
-            codes, counts = np.unique(np.concatenate([c[b[t] : b[t + 1]] for c, b in parts]), return_counts=True)
-            bags.append((codes, (counts / max(1, counts.sum())).astype(np.float32)))
+    bags = subword_bags(texts if isinstance(texts, pa.ChunkedArray) else pa.chunked_array([texts], pa.string()))
     rng = np.random.default_rng(seed)
     table = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     out = np.zeros((DIMENSIONS, len(languages)), dtype=np.float32)
@@ -120,7 +136,7 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 0
     return model
 
 
-def sample_labelled(docs: DataFrame, usable) -> tuple[list[str], list[str]]:
+def sample_labelled(docs: DataFrame, usable) -> tuple[pa.ChunkedArray | list[str], list[str]]:
     """Up to about SAMPLE_PER_LANGUAGE texts of every language, and their languages.
 
     Rows are picked by a hash of id and text; texts over SAMPLE_CHARS aren't
@@ -134,7 +150,7 @@ def sample_labelled(docs: DataFrame, usable) -> tuple[list[str], list[str]]:
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
     picked = rows.where(place < share[F.col("lang")]).select("lang", "text").orderBy("lang", F.xxhash64("text"))
     table = picked.toArrow()
-    return table["text"].to_pylist(), table["lang"].to_pylist()
+    return table["text"], table["lang"].to_pylist()
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

@@ -108,11 +108,15 @@ def repeated_phrases(docs: DataFrame, window: int) -> Repeated:
         .groupBy(F.shiftright(bit, 15).alias("block"))
         .agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit(BLOCK_BITS - 1))).alias("bits"), F.count("*").alias("phrases"), F.sum("n").alias("places"))
     )
+    found = blocks.toArrow()  # BITMAP_BITS at most; as rows they would take several times the room
     bitmap = np.zeros((BITMAP_BITS // BLOCK_BITS, BLOCK_BITS // 8), dtype=np.uint8)
     phrases, places = np.zeros(len(bitmap)), np.zeros(len(bitmap))
-    for row in blocks.collect():  # BITMAP_BITS at most
-        bitmap[row["block"]] = np.frombuffer(row["bits"], dtype=np.uint8)
-        phrases[row["block"]], places[row["block"]] = row["phrases"], row["places"]
+    for part in found.to_batches():
+        block, bits, *counts = part.columns
+        block = block.to_numpy()
+        for at, own in zip(block.tolist(), bits):
+            bitmap[at] = np.frombuffer(own.as_buffer(), dtype=np.uint8)
+        phrases[block], places[block] = (c.to_numpy() for c in counts)
     each = max(1.0, phrases.sum()) / len(bitmap)
     together, parts = max(1, min(len(bitmap), int(SHARD_PHRASES / each))), int(np.ceil(each / SHARD_PHRASES))
     begins = np.arange(0, len(bitmap), together)

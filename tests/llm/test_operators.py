@@ -2,6 +2,8 @@
 
 import os
 import random
+import subprocess
+import sys
 import time
 
 import numpy as np
@@ -205,6 +207,23 @@ def test_language_is_learned_and_uncertain_texts_are_rejected(spark):
     assert {r["lang_pred"] for r in empty.collect()} == {"und"}
 
 
+def test_training_a_language_model_gives_its_memory_back():
+    # Random letters stand for texts.  A process of its own, as memory that others left free would hide the growth.
+    code = """
+import random
+from pathlib import Path
+from starloom.llm import language
+resident = lambda: int(Path("/proc/self/statm").read_text().split()[1]) * 4096
+texts = ["".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz ", k=3000)) for i in range(3000)]
+language.train(texts[:10], ["aa", "bb"] * 5, epochs=1)
+before = resident()
+language.train(texts, ["aa", "bb"] * 1500, epochs=1)
+print((resident() - before) / sum(map(len, texts)))
+"""
+    found = subprocess.run([sys.executable, "-c", code], env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}, capture_output=True, text=True, check=True)
+    assert float(found.stdout) < 10  # bytes for each character of the texts
+
+
 def test_toxicity_sees_through_disguises():
     # Made-up texts with a plain insult in the toxic ones.
     bad, good = [f"{prose(i, 30)} idiot {prose(i + 500, 9)}" for i in range(80)], [prose(i, 40) for i in range(100, 180)]
